@@ -29,7 +29,7 @@ def parse_count_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
     parsed = df.select(
         *keep,
         F.when(F.size(parts) == 2, F.element_at(parts, 1)).alias("word"),
-        parse_count(F.element_at(parts, 2)).alias("count"),
+        parse_count(F.try_element_at(parts, F.lit(2))).alias("count"),
     )
     return parsed.where(F.col("word").isNotNull() & F.col("count").isNotNull())
 
@@ -37,4 +37,4 @@ def parse_count_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
 def malformed_count_lines(df: DataFrame, line: str = "line") -> Column:
     """Boolean column: the line has no tab or an unparsable count."""
     parts = F.split(F.col(line), "\t", 2)
-    return (F.size(parts) < 2) | parse_count(F.element_at(parts, 2)).isNull()
+    return (F.size(parts) < 2) | parse_count(F.try_element_at(parts, F.lit(2))).isNull()

@@ -14,15 +14,18 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], base_path: str | None = None) -> DataFrame:
     """One row per line of every file: ``path`` (file URI) and ``line``.
 
     Spark's line reader treats LF, CR LF and a lone CR as line endings; lines
     are neither trimmed nor dropped.  Large files are split across tasks.
+    With ``base_path``, partition values found in folder names below it
+    (``key=value``) are returned as extra columns.
     """
-    return spark.read.text(_as_list(paths)).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
-    )
+    reader = spark.read if base_path is None else spark.read.option("basePath", base_path)
+    df = reader.text(_as_list(paths))
+    extra = [c for c in df.columns if c != "value"]
+    return df.select(F.col("_metadata.file_path").alias("path"), *extra, F.col("value").alias("line"))
 
 
 def lines_of_column(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
