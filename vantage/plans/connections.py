@@ -494,3 +494,207 @@ def write_csv_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     else:
         raise RuntimeError("fail-if-exists write was not refused")
     return read_csv_report(spark, path, "attack string, n long")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the rule, split and profile jobs above return.  Tests run
+# both and compare.
+
+_LABEL_SQL = "CASE WHEN trim(attack) IN ('normal', 'normal.') THEN 0.0::DOUBLE ELSE 1.0::DOUBLE END"
+_U_SQL = "(('0x' || substr(md5(CAST({seed} AS VARCHAR) || ':' || CAST(conn_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+_MEETS_SQL = "coalesce({c} >= {t} AND NOT isnan({c}::DOUBLE), false)"
+_RULE_A_SQL = ("CASE WHEN " + " OR ".join(_MEETS_SQL.format(c=c, t=t) for c, t in RULE_A)
+               + " THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END")
+_RULE_B_SQL = ("CASE WHEN " + " OR ".join(_MEETS_SQL.format(c=c, t=t) for c, t in RULE_B)
+               + " THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END")
+
+BINARY_LABEL_SQL = f"SELECT conn_id, attack, {_LABEL_SQL} AS label FROM connections"
+
+LABEL_COUNTS_SQL = f"SELECT {_LABEL_SQL} AS label, count(*) AS count FROM connections GROUP BY 1"
+
+CLASS_LABEL_COUNTS_SQL = f"""
+SELECT attack AS class_label, {_LABEL_SQL} AS label, count(*) AS count
+FROM connections GROUP BY 1, 2 ORDER BY class_label NULLS FIRST LIMIT 100
+"""
+
+NULL_NAN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) - count({c}) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan({c})) AS nans" if c in (
+        "serror_rate", "srv_serror_rate", "rerror_rate", "srv_rerror_rate", "same_srv_rate",
+        "diff_srv_rate", "srv_diff_host_rate", "dst_host_same_srv_rate", "dst_host_diff_srv_rate",
+        "dst_host_same_src_port_rate", "dst_host_srv_diff_host_rate", "dst_host_serror_rate",
+        "dst_host_srv_serror_rate", "dst_host_rerror_rate", "dst_host_srv_rerror_rate")
+       else "0::BIGINT AS nans")
+    + " FROM connections"
+    for c in CONNECTION_COLUMNS
+)
+
+HOST_ANOMALY_SHARE_SQL = f"""
+SELECT dst_host, count(*) AS rows, count(*) FILTER (WHERE {_LABEL_SQL} = 1.0) AS anomalies,
+       (count(*) FILTER (WHERE {_LABEL_SQL} = 1.0)) / count(*) AS share
+FROM connections GROUP BY dst_host
+"""
+
+SERVICE_RULE_ACCURACY_SQL = f"""
+WITH s AS (SELECT service, {_LABEL_SQL} AS label, {_RULE_A_SQL} AS prediction FROM connections),
+     names AS (SELECT code, min(name) AS name FROM code_book WHERE kind = 'service' GROUP BY code)
+SELECT s.service, names.name, count(*) AS rows, count(*) FILTER (WHERE label = 1.0) AS anomalies,
+       avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM s LEFT JOIN names ON s.service = names.code GROUP BY s.service, names.name
+"""
+
+KEYED_SPLIT_SQL = f"""
+SELECT conn_id, CASE WHEN {_U_SQL.format(seed=221)} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM connections
+"""
+
+_SEEDED = f"""
+WITH seeds AS (SELECT range AS seed FROM range(221, 231)),
+     r AS (SELECT seed, seed - 220 AS run, {_LABEL_SQL} AS label, {{pred}} AS prediction,
+                  {_U_SQL.format(seed='seed')} < 0.7 AS is_train
+           FROM connections CROSS JOIN seeds)
+"""
+
+SPLIT_SIZES_SQL = _SEEDED.format(pred="0.0") + """
+SELECT run::BIGINT AS run, seed::BIGINT AS seed, count(*) FILTER (WHERE is_train) AS train_count,
+       count(*) FILTER (WHERE NOT is_train) AS test_count
+FROM r GROUP BY run, seed
+"""
+
+SPLIT_CLASS_BALANCE_SQL = _SEEDED.format(pred="0.0") + """
+SELECT seed::BIGINT AS seed, CASE WHEN is_train THEN 'train' ELSE 'test' END AS split, label,
+       count(*) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY seed, is_train) AS share
+FROM r GROUP BY seed, is_train, label
+"""
+
+MAJORITY_BASELINE_SQL = _SEEDED.format(pred="0.0") + """,
+c AS (SELECT run, seed,
+             count(*) FILTER (WHERE is_train AND label = 0.0) AS tr0, count(*) FILTER (WHERE is_train) AS tr,
+             count(*) FILTER (WHERE NOT is_train AND label = 0.0) AS te0,
+             count(*) FILTER (WHERE NOT is_train) AS te
+      FROM r GROUP BY run, seed)
+SELECT run::BIGINT AS run, seed::BIGINT AS seed,
+       CASE WHEN tr0 * 2 >= tr THEN 0.0::DOUBLE ELSE 1.0::DOUBLE END AS majority,
+       CASE WHEN tr0 * 2 >= tr THEN tr0 ELSE tr - tr0 END / tr AS train_accuracy,
+       CASE WHEN tr0 * 2 >= tr THEN te0 ELSE te - te0 END / te AS test_accuracy
+FROM c
+"""
+
+RULE_RUNS_SQL = _SEEDED.format(pred=_RULE_A_SQL) + """
+SELECT run::BIGINT AS run, seed::BIGINT AS seed,
+       count(*) FILTER (WHERE is_train) AS train_count, count(*) FILTER (WHERE NOT is_train) AS test_count,
+       avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_train) AS train_accuracy,
+       avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT is_train) AS test_accuracy
+FROM r GROUP BY run, seed
+"""
+
+RULE_ACCURACY_SUMMARY_SQL = f"""
+WITH runs AS ({RULE_RUNS_SQL})
+SELECT 'train' AS name, max(train_accuracy) AS max, min(train_accuracy) AS min,
+       avg(train_accuracy) AS average, stddev_pop(train_accuracy) AS stddev FROM runs
+UNION ALL
+SELECT 'test', max(test_accuracy), min(test_accuracy), avg(test_accuracy), stddev_pop(test_accuracy) FROM runs
+"""
+
+TWO_RULE_COMPARISON_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS model, count(*) AS runs, avg(test_accuracy) AS mean_test,
+       stddev_samp(test_accuracy) AS sd_test, min(test_accuracy) AS min_test,
+       max(test_accuracy) AS max_test, NULL::DOUBLE AS total_seconds
+FROM ({_SEEDED.format(pred=rule)}
+      SELECT seed, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END)
+                   FILTER (WHERE NOT is_train) AS test_accuracy
+      FROM r GROUP BY seed)"""
+    for name, rule in (("rule_a", _RULE_A_SQL), ("rule_b", _RULE_B_SQL))
+)
+
+RULE_GAP_SQL = f"""
+WITH runs AS ({RULE_RUNS_SQL})
+SELECT run, seed, train_accuracy - test_accuracy AS gap FROM runs
+UNION ALL
+SELECT NULL::BIGINT, NULL::BIGINT, avg(train_accuracy - test_accuracy) FROM runs
+"""
+
+_SCORED_221 = f"""
+WITH s AS (SELECT conn_id, {_LABEL_SQL} AS label, {_RULE_A_SQL} AS prediction,
+                  CASE WHEN {_U_SQL.format(seed=221)} < 0.7 THEN 'train' ELSE 'test' END AS split
+           FROM connections)
+"""
+
+RULE_SPLIT_ACCURACY_SQL = _SCORED_221 + """
+SELECT split, count(*) AS rows, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1.0 - avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS error
+FROM s GROUP BY split
+"""
+
+RULE_CONFUSION_SQL = _SCORED_221 + """
+SELECT split, label, prediction, count(*) AS count FROM s GROUP BY split, label, prediction
+"""
+
+FIRST_TEST_PREDICTIONS_SQL = _SCORED_221 + """
+SELECT conn_id, label, prediction FROM s WHERE split = 'test'
+ORDER BY conn_id, label, prediction LIMIT 5
+"""
+
+_RULE_SCORES = f"""
+WITH s AS (SELECT {_LABEL_SQL} AS label,
+                  CASE WHEN serror_rate IS NULL OR isnan(serror_rate) THEN 0.0 ELSE serror_rate END
+                + CASE WHEN rerror_rate IS NULL OR isnan(rerror_rate) THEN 0.0 ELSE rerror_rate END AS score
+           FROM connections),
+     g AS (SELECT score, count(*) FILTER (WHERE label = 1.0) AS pos,
+                  count(*) FILTER (WHERE label = 0.0) AS neg FROM s GROUP BY score),
+     c AS (SELECT score, pos, neg,
+                  sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos,
+                  sum(neg) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg,
+                  sum(pos) OVER () AS p, sum(neg) OVER () AS n
+           FROM g)
+"""
+
+RULE_SCORE_ROC_SQL = _RULE_SCORES + """
+SELECT NULL::DOUBLE AS threshold, 0.0 AS fpr, 0.0 AS tpr
+UNION ALL
+SELECT score, cum_neg / n, cum_pos / p FROM c
+"""
+
+RULE_SCORE_AUC_SQL = _RULE_SCORES + """
+SELECT sum(pos)::BIGINT AS positives, sum(neg)::BIGINT AS negatives,
+       sum(neg * (cum_pos - pos * 0.5)) / (sum(pos) * sum(neg)) AS auc
+FROM c
+"""
+
+CLASS_INDEX_SQL = f"""
+SELECT attack, count(*) AS count,
+       (row_number() OVER (ORDER BY count(*) DESC, attack) - 1)::DOUBLE AS index
+FROM connections WHERE attack IS NOT NULL AND {_U_SQL.format(seed=221)} < 0.7
+GROUP BY attack
+"""
+
+_CODES = f"""
+WITH long AS (
+  SELECT 'protocol_type' AS "column", CAST(protocol_type AS VARCHAR) AS value, conn_id FROM connections
+  UNION ALL SELECT 'service', CAST(service AS VARCHAR), conn_id FROM connections
+  UNION ALL SELECT 'flag', CAST(flag AS VARCHAR), conn_id FROM connections),
+counts AS (SELECT "column", value, count(*) FILTER (WHERE {_U_SQL.format(seed=1)} < 0.7) AS train_count
+           FROM long GROUP BY "column", value),
+fitted AS (SELECT "column", value,
+                  row_number() OVER (PARTITION BY "column" ORDER BY train_count DESC, value) - 1 AS idx
+           FROM counts WHERE value IS NOT NULL AND train_count > 0),
+k AS (SELECT "column", count(*) AS k FROM fitted GROUP BY "column")
+"""
+
+CATEGORY_INDEX_SQL = _CODES + """
+SELECT c."column", c.value, c.train_count, coalesce(f.idx, k.k)::DOUBLE AS index, (k.k + 1)::BIGINT AS width
+FROM counts c JOIN k USING ("column") LEFT JOIN fitted f ON f."column" = c."column" AND f.value = c.value
+"""
+
+HOT_POSITION_SQL = _CODES + """
+SELECT l.conn_id, l."column", coalesce(f.idx, k.k)::BIGINT AS hot, (k.k + 1)::BIGINT AS width
+FROM long l JOIN k USING ("column") LEFT JOIN fitted f ON f."column" = l."column" AND f.value = l.value
+"""
+
+ATTACK_REPORT_TWICE_SQL = """
+SELECT attack, count(*) AS n FROM connections GROUP BY attack
+UNION ALL
+SELECT attack, count(*) AS n FROM connections GROUP BY attack
+"""

@@ -214,3 +214,113 @@ def upsert_word_totals(spark: SparkSession, data_dir: str, table_dir: str | None
     # Re-applying an applied batch changes nothing.
     table.apply(1, ops.word_count_normalized(_lines(spark, data_dir)))
     return table.read()
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the text jobs above return.  DuckDB's regex engine (RE2)
+# takes the same whitespace class; its lower() differs from Java's and
+# Python's on dotted capital I and final sigma, so the normalized statements
+# map those two first.
+
+_WS = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_LOWER = (
+    "lower(regexp_replace(regexp_replace({x}, 'İ', 'i̇', 'g'), "
+    "'(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))"
+)
+
+SPACE_TOKENS_SQL = """
+SELECT line_id, (u.pos - 1)::INTEGER AS pos, u.token
+FROM text_lines, LATERAL (SELECT unnest(string_split(line, ' ')) AS token,
+                                 generate_subscripts(string_split(line, ' '), 1) AS pos) u
+"""
+
+WHITESPACE_TOKENS_SQL = f"""
+WITH t AS (SELECT line_id, list_filter(regexp_split_to_array(line, '{_WS}+'), lambda x: x <> '') AS parts
+           FROM text_lines)
+SELECT line_id, (u.pos - 1)::INTEGER AS pos, u.token
+FROM t, LATERAL (SELECT unnest(parts) AS token, generate_subscripts(parts, 1) AS pos) u
+"""
+
+EXACT_WORD_COUNTS_SQL = """
+SELECT token AS word, count(*) AS count
+FROM (SELECT unnest(string_split(line, ' ')) AS token FROM text_lines) GROUP BY token
+"""
+
+NORMALIZED_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array({_LOWER.format(x='line')}, '{_WS}+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""
+
+WORD_COUNTS_PER_PATH_SQL = f"""
+SELECT path, word, count(*) AS count
+FROM (SELECT path, unnest(regexp_split_to_array({_LOWER.format(x='line')}, '{_WS}+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY path, word
+"""
+
+TOP_100_WORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank, word, count
+FROM ({NORMALIZED_WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 100
+"""
+
+NORMALIZED_TOKEN_TOTAL_SQL = f"""
+SELECT count(*) AS tokens
+FROM (SELECT unnest(regexp_split_to_array({_LOWER.format(x='line')}, '{_WS}+')) AS word FROM text_lines)
+WHERE word <> ''
+"""
+
+NORMALIZED_LINES_SQL = f"""
+SELECT line_id, {_LOWER.format(x=f"regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g')")} AS line
+FROM text_lines
+"""
+
+CLEAN_PATTERNS_SQL = f"""
+WITH c AS (SELECT list_name, line_no, regexp_replace(pattern, '^{_WS}+|{_WS}+$', '', 'g') AS pattern
+           FROM skip_patterns),
+     f AS (SELECT list_name, pattern, min(line_no) AS line_no FROM c WHERE pattern <> ''
+           GROUP BY list_name, pattern)
+SELECT list_name, (row_number() OVER (PARTITION BY list_name ORDER BY line_no))::INTEGER AS position, pattern
+FROM f
+"""
+
+DOCUMENT_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array({_LOWER.format(x='text')}, '{_WS}+')) AS word FROM documents)
+WHERE word <> '' GROUP BY word
+"""
+
+DOCUMENT_LINE_EXACT_COUNTS_SQL = """
+WITH l AS (SELECT unnest(regexp_split_to_array(regexp_replace(text, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n'))
+                  AS line FROM documents)
+SELECT token AS word, count(*) AS count
+FROM (SELECT unnest(string_split(line, ' ')) AS token FROM l) GROUP BY token
+"""
+
+_PARSED_COUNTS = """
+WITH p AS (SELECT line_id, shard,
+                  CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) END AS word,
+                  CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) END AS rest
+           FROM count_lines),
+     q AS (SELECT line_id, shard, word,
+                  CASE WHEN regexp_full_match(trim(rest), '[+-]?[0-9]+') THEN TRY_CAST(trim(rest) AS BIGINT) END AS count
+           FROM p)
+"""
+
+WELL_FORMED_COUNT_LINES_SQL = _PARSED_COUNTS + """
+SELECT line_id, word, count FROM q WHERE word IS NOT NULL AND count IS NOT NULL
+"""
+
+MERGED_PARTIAL_COUNTS_SQL = _PARSED_COUNTS + """
+SELECT word, sum(count)::BIGINT AS count FROM q WHERE word IS NOT NULL AND count IS NOT NULL GROUP BY word
+"""
+
+UPSERTED_WORD_TOTALS_SQL = f"""
+WITH old AS ({MERGED_PARTIAL_COUNTS_SQL}),
+     new AS ({NORMALIZED_WORD_COUNTS_SQL})
+SELECT word, sum(count)::BIGINT AS total FROM (SELECT * FROM old UNION ALL SELECT * FROM new) GROUP BY word
+"""
+
+WRITTEN_COUNT_LINES_SQL = f"""
+SELECT word || chr(9) || CAST(count AS VARCHAR) AS line FROM ({NORMALIZED_WORD_COUNTS_SQL})
+"""
