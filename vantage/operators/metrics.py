@@ -160,6 +160,8 @@ def _quantile_edges(df: DataFrame, col: str, buckets: int) -> list[float]:
 
 
 def _bucketize(df: DataFrame, col: str, edges: list[float], out: str) -> DataFrame:
+    if not edges:
+        return df.withColumn(out, F.lit(0.0))
     splits = [float("-inf")] + edges + [float("inf")]
     return Bucketizer(splits=splits, inputCol=col, outputCol=out).transform(df)
 
