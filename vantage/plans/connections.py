@@ -368,7 +368,7 @@ def tree_debug_text(spark: SparkSession, data_dir: str, seed: int = TREE_SEED) -
 # -------------------------------------------------------------- experiments
 
 
-def tree_runs(df: DataFrame, num_runs: int = 10, base_seed: int = 221, parallelism: int = 4,
+def tree_runs(df: DataFrame, num_runs: int = 10, base_seed: int = 221, parallelism: int | None = None,
               keep_models: bool = False):
     """Ten seeded hold-out runs of the depth-5 tree on raw class names.
 
@@ -418,12 +418,12 @@ def tree_holdout_categorical(spark: SparkSession, data_dir: str, num_runs: int =
         ])
         return Pipeline(stages=[indexer, rest.fit(indexer.transform(train))]).fit(train)
 
-    results = run_holdout(df, fit, num_runs=num_runs, base_seed=base_seed, usable=usable, parallelism=4)
+    results = run_holdout(df, fit, num_runs=num_runs, base_seed=base_seed, usable=usable)
     return runs_frame(spark, results)
 
 
 def regression_runs(df: DataFrame, estimator_factory, num_runs: int = 10, base_seed: int = 1,
-                    parallelism: int = 4, extra=None):
+                    parallelism: int | None = None, extra=None):
     """Seeded runs of a one-hot regression pipeline; invalid rows are skipped by the assembler."""
     return run_holdout(df, lambda train: fit_regression_pipeline(train, estimator_factory()),
                        num_runs=num_runs, base_seed=base_seed, parallelism=parallelism, extra=extra)
@@ -453,8 +453,8 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     def fit_tree(train):
         return Pipeline(stages=[features.assemble_features(FEATURE_NAMES), models.decision_tree()]).fit(train)
 
-    tree = run_holdout(df, fit_tree, base_seed=221, usable=usable, parallelism=4)
-    logit = run_holdout(df, lambda t: fit_regression_pipeline(t), base_seed=221, usable=usable, parallelism=4)
+    tree = run_holdout(df, fit_tree, base_seed=221, usable=usable)
+    logit = run_holdout(df, lambda t: fit_regression_pipeline(t), base_seed=221, usable=usable)
     test_rows = {r.seed: r.test_count for r in splits.repeated_split_sizes(df.where(usable), 10, 221).collect()}
     rows = [
         (t.seed, test_rows[t.seed], t.test_accuracy, lg.test_accuracy,
