@@ -21,6 +21,7 @@ from vantage.operators.experiments import run_holdout, runs_frame
 from vantage.schemas import (
     CATEGORY_CODES,
     CONNECTION_COLUMNS,
+    DOUBLE_FEATURES,
     FEATURE_NAMES,
     NUMERIC_FEATURES,
 )
@@ -381,6 +382,18 @@ def tree_runs(df: DataFrame, num_runs: int = 10, base_seed: int = 221, paralleli
                        keep_models=keep_models)
 
 
+def tree_accuracy_summary(spark: SparkSession, data_dir: str, num_runs: int = 10,
+                          base_seed: int = 221, ddof: int = 0) -> DataFrame:
+    """How accurate is a depth-5 tree across seeded 70/30 splits?
+
+    Two rows, ``train`` and ``test``: max, min, average and stddev of the
+    per-run accuracies of ``num_runs`` seeded trees.
+    """
+    df = _connections(spark, data_dir).select("conn_id", *FEATURE_NAMES, "attack")
+    runs = runs_frame(spark, tree_runs(df, num_runs=num_runs, base_seed=base_seed))
+    return metrics.accuracy_summary(runs, ddof)
+
+
 def top_split_features(spark: SparkSession, data_dir: str, max_depth: int = 1) -> DataFrame:
     """How many of the ten seeded trees split on each feature at each top depth."""
     df = _connections(spark, data_dir).select("conn_id", *FEATURE_NAMES, "attack")
@@ -693,6 +706,15 @@ SELECT l.conn_id, l."column", coalesce(f.idx, k.k)::BIGINT AS hot, (k.k + 1)::BI
 FROM long l JOIN k USING ("column") LEFT JOIN fitted f ON f."column" = l."column" AND f.value = l.value
 """
 
+INVALID_ROWS_SQL = (
+    "SELECT conn_id, source_file, list_filter(["
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL" + (f" OR isnan({c})" if c in DOUBLE_FEATURES else "") + f" THEN '{c}' END"
+        for c in NUMERIC_FEATURES)
+    + "], lambda x: x IS NOT NULL) AS bad_columns FROM connections WHERE "
+    + " OR ".join(f"{c} IS NULL" + (f" OR isnan({c})" if c in DOUBLE_FEATURES else "") for c in NUMERIC_FEATURES)
+)
+
 ATTACK_REPORT_TWICE_SQL = """
 SELECT attack, count(*) AS n FROM connections GROUP BY attack
 UNION ALL

@@ -324,3 +324,11 @@ SELECT word, sum(count)::BIGINT AS total FROM (SELECT * FROM old UNION ALL SELEC
 WRITTEN_COUNT_LINES_SQL = f"""
 SELECT word || chr(9) || CAST(count AS VARCHAR) AS line FROM ({NORMALIZED_WORD_COUNTS_SQL})
 """
+
+CASE_VARIANTS_SQL = f"""
+WITH s AS (SELECT tok, count(*) AS n
+           FROM (SELECT unnest(regexp_split_to_array(line, '{_WS}+')) AS tok FROM text_lines)
+           WHERE tok <> '' GROUP BY tok)
+SELECT {_LOWER.format(x='tok')} AS folded, list_sort(list(tok)) AS spellings, sum(n)::BIGINT AS count
+FROM s GROUP BY 1 HAVING count(*) >= 2
+"""
