@@ -112,6 +112,24 @@ def accuracy_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(names, "service", "left").select("service", "name", "rows", "anomalies", "accuracy")
 
 
+def accuracy_by_capture_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule accuracy per capture day, to see whether detection drifts over time.
+
+    One row per calendar day of ``captured_at``: rows, anomalies (label 1.0)
+    and the threshold rule's accuracy.  Aggregated map-side per day, so the
+    shuffle carries one partial row per task and day.
+    """
+    df = _connections(spark, data_dir).select(
+        F.to_date("captured_at").alias("day"), binary_label("attack").alias("label"),
+        rule_prediction(RULE_A).alias("prediction"),
+    )
+    return df.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1.0).alias("anomalies"),
+        F.avg(metrics.correct()).alias("accuracy"),
+    )
+
+
 # ------------------------------------------------------------------- splits
 
 
@@ -715,6 +733,13 @@ INVALID_ROWS_SQL = (
     + " OR ".join(f"{c} IS NULL" + (f" OR isnan({c})" if c in DOUBLE_FEATURES else "") for c in NUMERIC_FEATURES)
 )
 
+CAPTURE_DAY_RULE_ACCURACY_SQL = f"""
+SELECT CAST(captured_at AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE {_LABEL_SQL} = 1.0) AS anomalies,
+       avg(CASE WHEN {_LABEL_SQL} = {_RULE_A_SQL} THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM connections GROUP BY 1
+"""
+
 ATTACK_REPORT_TWICE_SQL = """
 SELECT attack, count(*) AS n FROM connections GROUP BY attack
 UNION ALL
