@@ -527,7 +527,7 @@ def write_csv_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_csv_report(spark, path, "attack string, n long")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the rule, split and profile jobs above return.  Tests run
 # both and compare.

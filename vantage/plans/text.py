@@ -216,7 +216,7 @@ def upsert_word_totals(spark: SparkSession, data_dir: str, table_dir: str | None
     return table.read()
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the text jobs above return.  DuckDB's regex engine (RE2)
 # takes the same whitespace class; its lower() differs from Java's and
