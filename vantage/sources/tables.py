@@ -16,21 +16,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    This is the folder named by ``spark.checkpoint.dir``.  When a session has
-    none (a local test session), a fresh folder under the system temporary
-    directory is set once for that session.
+    This is the folder named by ``spark.checkpoint.dir`` (or the one already
+    given to the SparkContext).  Only a session with neither, such as a local
+    test session, gets a fresh folder under the system temporary directory.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="vantage-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured
+    if current:
+        return current
+    import tempfile
+
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vantage-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
