@@ -349,14 +349,30 @@ def _tree_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.where(F.col("attack").isNotNull() & profile.valid_row(df, FEATURE_NAMES))
 
 
-def tree_pipeline(**tree_params) -> Pipeline:
-    """Raw class names indexed by training frequency, 41 features, a gini tree."""
-    return Pipeline(stages=[
+def tree_pipeline(assembled: bool = False, **tree_params) -> Pipeline:
+    """Raw class names indexed by training frequency, 41 features, a gini tree.
+
+    With ``assembled``, the input already carries the ``features`` vector
+    (see ``assemble_tree_features``) and only the label index is fitted.
+    """
+    stages = [
         features.StringIndexer(inputCol="attack", outputCol="label", stringOrderType="frequencyDesc",
                                handleInvalid="keep"),
-        features.assemble_features(FEATURE_NAMES),
-        models.decision_tree(**tree_params),
-    ])
+    ]
+    if not assembled:
+        stages.append(features.assemble_features(FEATURE_NAMES))
+    stages.append(models.decision_tree(**tree_params))
+    return Pipeline(stages=stages)
+
+
+def assemble_tree_features(df: DataFrame) -> DataFrame:
+    """The 41-feature vector, which does not depend on the split; NULL becomes NaN.
+
+    Rows with NULL or NaN features are excluded from fitting and scoring by
+    the experiment runner, so the NaN slots are never used.
+    """
+    asm = features.VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features", handleInvalid="keep")
+    return asm.transform(df)
 
 
 def _tree_model(spark: SparkSession, data_dir: str, seed: int = TREE_SEED):
@@ -395,9 +411,9 @@ def tree_runs(df: DataFrame, num_runs: int = 10, base_seed: int = 221, paralleli
     scoring but counted in the split sizes.
     """
     usable = F.col("attack").isNotNull() & profile.valid_row(df, FEATURE_NAMES)
-    return run_holdout(df, lambda train: tree_pipeline().fit(train), num_runs=num_runs,
+    return run_holdout(df, lambda train: tree_pipeline(assembled=True).fit(train), num_runs=num_runs,
                        base_seed=base_seed, usable=usable, parallelism=parallelism,
-                       keep_models=keep_models)
+                       keep_models=keep_models, prepare=assemble_tree_features)
 
 
 def tree_accuracy_summary(spark: SparkSession, data_dir: str, num_runs: int = 10,
@@ -482,9 +498,9 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = profile.valid_row(df, FEATURE_NAMES)
 
     def fit_tree(train):
-        return Pipeline(stages=[features.assemble_features(FEATURE_NAMES), models.decision_tree()]).fit(train)
+        return models.decision_tree().fit(train)
 
-    tree = run_holdout(df, fit_tree, base_seed=221, usable=usable)
+    tree = run_holdout(df, fit_tree, base_seed=221, usable=usable, prepare=assemble_tree_features)
     logit = run_holdout(df, lambda t: fit_regression_pipeline(t), base_seed=221, usable=usable)
     test_rows = {r.seed: r.test_count for r in splits.repeated_split_sizes(df.where(usable), 10, 221).collect()}
     rows = [
