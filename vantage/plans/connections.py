@@ -26,13 +26,13 @@ from vantage.schemas import (
     NUMERIC_FEATURES,
 )
 from vantage.sources.sinks import read_csv_report, sink_csv
-from vantage.sources.tables import new_work_dir, read_table
+from vantage.sources.tables import new_work_dir, read_spread, read_table
 
 RULE_SEEDS = list(range(221, 231))
 
 
 def _connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "connections")
+    return read_spread(spark, data_dir, "connections")
 
 
 def _scored_by_rule(spark: SparkSession, data_dir: str, rule=RULE_A) -> DataFrame:

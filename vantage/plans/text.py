@@ -15,13 +15,13 @@ from vantage.operators import text as ops
 from vantage.sources import counts as count_src
 from vantage.sources.patterns import all_pattern_lists, clean_pattern_rows, pattern_list
 from vantage.sources.sinks import sink_text_counts
-from vantage.sources.tables import new_work_dir, read_table
+from vantage.sources.tables import new_work_dir, read_spread, read_table
 
 DEFAULT_LIST = "punctuation"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_spread(spark, data_dir, "text_lines")
 
 
 def _patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,13 +177,13 @@ def write_word_counts_text(spark: SparkSession, data_dir: str, output_dir: str |
 
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized word count over the text of every document."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = read_spread(spark, data_dir, "documents").select("text")
     return ops.word_count_normalized(docs, "text")
 
 
 def word_count_exact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact single-space count over documents cut into lines."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = read_spread(spark, data_dir, "documents").select("text")
     return ops.word_count_lines_of_text(docs, "text")
 
 

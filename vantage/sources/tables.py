@@ -13,6 +13,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that arrives in fewer partitions than cores.
+
+    A small table stored as one row group is read by a single task; regex
+    tokenizing or hashing then runs on one core.  Such an input is dealt out
+    round-robin to as many partitions as the cluster has cores.  A large
+    input already has more partitions than cores and is left untouched, so
+    this never adds a shuffle of big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` followed by ``spread``."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
