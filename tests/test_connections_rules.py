@@ -207,3 +207,13 @@ def test_category_unseen_in_train_gets_the_extra_index(spark, sf01):
     k = len(features.indexer_labels(model)[0])
     assert model.transform(df.where(F.col("service") == 0).limit(3)).first().service_idx == float(k)
     assert isinstance(model, StringIndexerModel)
+
+
+def test_select_and_cast_features(spark):
+    df = spark.createDataFrame([("1.5", "x", 1, "normal")], "a string, b string, c long, attack string")
+    numeric, cats = features.select_features(df, "attack", ["b"])
+    assert numeric == ["a", "c"] and cats == ["b"]
+    out = features.cast_numeric(df, ["a", "b"]).first()
+    assert out.a == 1.5 and out.b is None
+    with pytest.raises(Exception):
+        features.cast_numeric(df, ["b"], strict=True).collect()

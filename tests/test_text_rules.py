@@ -1,5 +1,7 @@
 """Tokenizer, normalization, pattern and count-line rules on small built rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +153,14 @@ def test_pattern_removal_effect_null_row_is_plain_count(spark, sf01):
     plain = ops.word_count_normalized(df)
     assert eff[None] == (plain.agg(F.sum("count")).first()[0], plain.count())
     assert eff["never"] == eff[None]
+
+
+def test_keyed_count_files_merge(spark, tmp_dir):
+    from vantage.sources.counts import scan_keyed_counts, sum_keyed_counts
+
+    for name, body in (("p1.txt", "a\t1\na\tx\n"), ("p2.txt", "a\t2\nb\t-1\nno tab\n")):
+        with open(os.path.join(tmp_dir, name), "w") as f:
+            f.write(body)
+    paths = [os.path.join(tmp_dir, n) for n in ("p1.txt", "p2.txt")]
+    got = {r.word: r["count"] for r in sum_keyed_counts(scan_keyed_counts(spark, paths)).collect()}
+    assert got == {"a": 3, "b": -1}

@@ -112,3 +112,23 @@ def stack_columns(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
     """Long format: one row per (row, column) with ``column`` and ``value``."""
     pairs = ", ".join(f"'{c}', cast(`{c}` as {value_type})" for c in cols)
     return df.selectExpr(*[f"`{k}`" for k in keep], f"stack({len(cols)}, {pairs}) as (column, value)")
+
+
+def select_features(df: DataFrame, label: str, categorical: Sequence[str] = ()) -> tuple[list[str], list[str]]:
+    """Every column but the label is a feature: (numeric, categorical) names."""
+    cats = [c for c in df.columns if c in set(categorical)]
+    numeric = [c for c in df.columns if c != label and c not in set(categorical)]
+    return numeric, cats
+
+
+def cast_numeric(df: DataFrame, cols: Sequence[str], strict: bool = False) -> DataFrame:
+    """Cast columns to double in one projection.
+
+    Unparsable text becomes NULL; with ``strict`` it raises instead (under
+    ANSI mode, which is Spark's default).
+    """
+    def cast(c):
+        text = F.col(c).cast("string")
+        return text.cast("double") if strict else text.try_cast("double")
+
+    return df.withColumns({c: cast(c) for c in cols})

@@ -30,6 +30,18 @@ def accuracy(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
     ).withColumn("error", F.lit(1.0) - F.col("accuracy"))
 
 
+def error_rate(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
+               prediction: str = "prediction") -> DataFrame:
+    """1 - accuracy per group."""
+    return accuracy(scored, by, label, prediction).select(*by, "rows", "error")
+
+
+def preview_predictions(scored: DataFrame, key: str, n: int = 5, label: str = "label",
+                        prediction: str = "prediction") -> DataFrame:
+    """The first ``n`` rows by ``key`` with label and prediction (a top-n, not a sample)."""
+    return scored.select(key, label, prediction).orderBy(key, label, prediction).limit(n)
+
+
 def confusion_counts(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     return scored.groupBy(*by, F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(

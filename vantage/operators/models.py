@@ -52,3 +52,21 @@ def predicted_class_probability(model, df: DataFrame) -> DataFrame:
     return out.withColumn(
         "probability", F.element_at(probs, F.col("prediction").cast("int") + 1)
     )
+
+
+def fit_decision_tree(train: DataFrame, label: str = "label", features: str = "features", **params):
+    return decision_tree(label, features, **params).fit(train)
+
+
+def fit_logistic(train: DataFrame, label: str = "label", features: str = "features", **params):
+    return logistic(label, features, **params).fit(train)
+
+
+def fit_logistic_elastic_net(train: DataFrame, reg: float = 0.3, alpha: float = 0.8, max_iter: int = 10,
+                             label: str = "label", features: str = "features"):
+    return logistic_elastic_net(label, features, reg, alpha, max_iter).fit(train)
+
+
+def fit_logistic_multinomial(train: DataFrame, reg: float = 0.3, alpha: float = 0.8, max_iter: int = 10,
+                             label: str = "label", features: str = "features"):
+    return logistic_multinomial(label, features, reg, alpha, max_iter).fit(train)

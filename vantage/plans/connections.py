@@ -203,7 +203,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_predictions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` test rows by conn_id with label and rule prediction."""
     test = _scored_by_rule(spark, data_dir).where(~in_train(221, "conn_id"))
-    return test.orderBy("conn_id", "label", "prediction").limit(n)
+    return metrics.preview_predictions(test, "conn_id", n)
 
 
 def _rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,7 +197,7 @@ def parse_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One total per word over all shards; malformed lines ignored."""
-    return _parsed_counts(spark, data_dir).groupBy("word").agg(F.sum("count").alias("count"))
+    return count_src.sum_keyed_counts(_parsed_counts(spark, data_dir))
 
 
 def upsert_word_totals(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

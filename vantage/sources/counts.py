@@ -38,3 +38,24 @@ def malformed_count_lines(df: DataFrame, line: str = "line") -> Column:
     """Boolean column: the line has no tab or an unparsable count."""
     parts = F.split(F.col(line), "\t", 2)
     return (F.size(parts) < 2) | parse_count(F.try_element_at(parts, F.lit(2))).isNull()
+
+
+def scan_keyed_counts(spark, paths) -> DataFrame:
+    """Read ``word<TAB>count`` text files; keep only well-formed lines.
+
+    Returns ``file`` (URI), ``word`` and ``count``.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
+    )
+    return parse_count_lines(raw, keep=("file",))
+
+
+def sum_keyed_counts(df: DataFrame, key: str = "word", count: str = "count") -> DataFrame:
+    """One total per key over partial counts, in any order of input rows.
+
+    Partial sums are formed before the shuffle, so a key present in every
+    shard sends one row per task.
+    """
+    return df.groupBy(key).agg(F.sum(count).alias(count))
