@@ -16,10 +16,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from vantage.operators import text as ops
 from vantage.plans import jobs
+from vantage.session import build_session
 from vantage.sources.patterns import scan_skip_patterns
 from vantage.sources.sinks import sink_text_counts
 from vantage.sources.text import scan_text_lines
@@ -47,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if len(args.paths) < 2:
         raise SystemExit("give at least one input and an output")
     inputs, output = args.paths[:-1], args.paths[-1]
-    spark = SparkSession.builder.appName(f"vantage-{args.job}").getOrCreate()
+    spark = build_session(f"vantage-{args.job}")
     if args.job == "tree":
         jobs.tree_holdout_job(spark, inputs, output, num_runs=args.num_runs, keyed=not args.no_key).show()
     elif args.job == "logistic":

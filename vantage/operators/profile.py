@@ -25,12 +25,18 @@ def label_distribution(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def class_distribution(
-    df: DataFrame, class_col: str = "attack", label: str = "label", limit: int = 100
+    df: DataFrame, class_col: str = "attack", label: str = "label", limit: int | None = 100
 ) -> DataFrame:
-    """Counts per (original class, binary label), ascending by class, NULL first."""
+    """Counts per (original class, binary label), ascending by class, NULL first.
+
+    With ``limit`` (the report's first rows) the order and limit run as one
+    per-task top-k; with ``None`` the whole unordered table is returned.
+    """
     counts = df.groupBy(F.col(class_col).alias("class_label"), F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("count")
     )
+    if limit is None:
+        return counts
     return counts.orderBy(F.col("class_label").asc_nulls_first(), "label").limit(limit)
 
 
