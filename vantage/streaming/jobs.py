@@ -51,13 +51,36 @@ def _has_output(spark: SparkSession, out_dir: str) -> bool:
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
-                   schema: str) -> DataFrame:
-    """The row of the latest batch for every key in an update-mode output."""
+                   schema: str, compact: bool = True) -> DataFrame:
+    """The row of the latest batch for every key in an update-mode output.
+
+    Reads the newest snapshot (if any) plus the batches written after it, so
+    the work does not grow with the age of the stream.  With ``compact``, the
+    combined result becomes a new snapshot ``<out_dir>_snapshots/data/upto=<n>``
+    (recorded in ``_snapshots/manifest``) and is returned from there.
+    """
     if not _has_output(spark, out_dir):
         return spark.createDataFrame([], schema)
-    out = spark.read.parquet(out_dir)
-    latest = out.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    snaps = f"{out_dir}_snapshots"
+    upto = -1
+    if _has_output(spark, f"{snaps}/manifest"):
+        upto = spark.read.parquet(f"{snaps}/manifest").agg(F.max("upto")).first()[0]
+    newer = spark.read.parquet(out_dir).where(F.col("batch") > upto)
+    parts = [newer.select(*keys, *values, "batch")]
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{snaps}/data/upto={upto}").select(
+            *keys, *values, F.lit(upto).cast("int").alias("batch")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(
+        *keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    if not compact:
+        return latest
+    last = newer.agg(F.max("batch")).first()[0]
+    if last is None:
+        return spark.read.parquet(f"{snaps}/data/upto={upto}")
+    latest.write.mode("overwrite").parquet(f"{snaps}/data/upto={last}")
+    spark.createDataFrame([(int(last),)], "upto long").write.mode("append").parquet(f"{snaps}/manifest")
+    return spark.read.parquet(f"{snaps}/data/upto={last}")
 
 
 def union_of_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
