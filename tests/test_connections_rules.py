@@ -193,7 +193,7 @@ def test_logistic_beats_majority(spark, sf01):
 
 
 def test_strong_l1_penalty_zeroes_weights(spark, sf01):
-    df = conn._regression_input(spark, sf01)
+    df = conn.regression_input(spark, sf01)
     model = conn.fit_regression_pipeline(df, models.logistic(regParam=5.0, elasticNetParam=1.0, maxIter=20))
     lr = features.find_stage(model, LogisticRegressionModel)
     assert explain.nonzero_count(lr) == 0

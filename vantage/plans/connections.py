@@ -300,7 +300,8 @@ REGRESSION_SEED = 1
 TREE_SEED = 221
 
 
-def _regression_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """conn_id, capture time, the 41 features, attack and the binary label."""
     return _connections(spark, data_dir).select(
         "conn_id", "captured_at", *FEATURE_NAMES, "attack", binary_label("attack").alias("label")
     )
@@ -316,7 +317,7 @@ def feature_vectors_by_split(spark: SparkSession, data_dir: str, seed: int = REG
     """Dense regression feature vectors, fitted on train and applied to both sides."""
     from pyspark.ml.functions import vector_to_array
 
-    df = _regression_input(spark, data_dir)
+    df = regression_input(spark, data_dir)
     stages = features.one_hot_feature_stages(NUMERIC_FEATURES, CATEGORY_CODES)
     model = Pipeline(stages=stages).fit(df.where(in_train(seed, "conn_id")))
     out = model.transform(df.withColumn("split", split_side(seed, "conn_id")))
@@ -324,7 +325,7 @@ def feature_vectors_by_split(spark: SparkSession, data_dir: str, seed: int = REG
 
 
 def _logistic_model(spark: SparkSession, data_dir: str, seed: int = REGRESSION_SEED):
-    df = _regression_input(spark, data_dir)
+    df = regression_input(spark, data_dir)
     return df, fit_regression_pipeline(df.where(in_train(seed, "conn_id")))
 
 
@@ -478,7 +479,7 @@ def regression_runs(df: DataFrame, estimator_factory, num_runs: int = 10, base_s
 
 def elastic_net_holdout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out experiment with regularization 0.3, mixing 0.8 and 10 iterations."""
-    df = _regression_input(spark, data_dir)
+    df = regression_input(spark, data_dir)
 
     def nonzero(model):
         return {"nonzero_coefficients": explain.nonzero_count(features.find_stage(model, LogisticRegressionModel))}
