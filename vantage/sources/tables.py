@@ -22,10 +22,13 @@ def spread(df: DataFrame) -> DataFrame:
     input already has more partitions than cores and is left untouched, so
     this never adds a shuffle of big data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the input as it is.
+        return df
+    return df.repartition(cores) if current < cores else df
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
