@@ -757,6 +757,30 @@ SELECT CAST(captured_at AS DATE) AS day, count(*) AS rows,
 FROM connections GROUP BY 1
 """
 
+def _one_hot_sql(col: str, alias: str) -> str:
+    return (f"list_transform(range({alias}_k.k + 1), lambda i: CASE WHEN i = coalesce({alias}.idx, {alias}_k.k) "
+            f"THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)")
+
+
+def _invalid_sql(c: str) -> str:
+    return f"{c} IS NULL" + (f" OR isnan({c})" if c in DOUBLE_FEATURES else "")
+
+
+FEATURE_VECTORS_SQL = _CODES + f"""
+SELECT c.conn_id, CASE WHEN {_U_SQL.format(seed=1)} < 0.7 THEN 'train' ELSE 'test' END AS split,
+       [{", ".join(f"c.{n}::DOUBLE" for n in NUMERIC_FEATURES)}]
+       || {_one_hot_sql("protocol_type", "p")} || {_one_hot_sql("service", "s")} || {_one_hot_sql("flag", "f")}
+       AS features
+FROM connections c
+LEFT JOIN fitted p ON p."column" = 'protocol_type' AND p.value = CAST(c.protocol_type AS VARCHAR)
+LEFT JOIN fitted s ON s."column" = 'service' AND s.value = CAST(c.service AS VARCHAR)
+LEFT JOIN fitted f ON f."column" = 'flag' AND f.value = CAST(c.flag AS VARCHAR)
+JOIN k p_k ON p_k."column" = 'protocol_type'
+JOIN k s_k ON s_k."column" = 'service'
+JOIN k f_k ON f_k."column" = 'flag'
+WHERE NOT ({" OR ".join(_invalid_sql(n) for n in NUMERIC_FEATURES)})
+"""
+
 ATTACK_REPORT_TWICE_SQL = """
 SELECT attack, count(*) AS n FROM connections GROUP BY attack
 UNION ALL
