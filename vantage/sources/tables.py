@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
     This is the folder named by ``spark.checkpoint.dir`` (or the one already
-    given to the SparkContext).  Only a session with neither, such as a local
-    test session, gets a fresh folder under the system temporary directory.
+    given to the SparkContext).  With neither, a local session gets a fresh
+    temporary folder; on a cluster a folder on the default file system is
+    used, and a default file system that is each machine's own disk is an
+    error, since executors could not read each other's files there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -50,17 +53,36 @@ def shared_dir(spark: SparkSession) -> str:
         if not current:
             sc.setCheckpointDir(configured)
         return configured
-    if current:
-        return current
-    import tempfile
+    if not current:
+        hadoop = sc._jsc.hadoopConfiguration()
+        sc.setCheckpointDir(_own_folder(sc.master, hadoop.get("fs.defaultFS", "file:///")))
+        current = sc.getCheckpointDir()
+    return current
 
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vantage-"))
-    return sc.getCheckpointDir()
+
+def _own_folder(master: str, default_fs: str) -> str:
+    """A new scratch folder for a session that names none."""
+    if master.split("[")[0] == "local":
+        return tempfile.mkdtemp(prefix="vantage-")
+    if default_fs.startswith("file:"):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that all executors share: "
+            f"the default file system {default_fs} is local to each machine"
+        )
+    return f"{default_fs.rstrip('/')}/tmp/vantage-{uuid.uuid4().hex[:12]}"
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path inside the shared folder (not yet created)."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def persisted(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but in a columnar format that
+    later steps can prune; lost executors cost no recomputation.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
