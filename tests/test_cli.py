@@ -8,7 +8,7 @@ from vantage import cli
 def test_wordcount_commands(spark, tmp_dir):
     src = os.path.join(tmp_dir, "in.txt")
     with open(src, "w") as f:
-        f.write("‘Hello World Bye World’\n")
+        f.write("‘Quiet Water Cold Water’\n")
     skip = os.path.join(tmp_dir, "skip.txt")
     with open(skip, "w") as f:
         f.write("[‘’]\n\n")
@@ -17,7 +17,7 @@ def test_wordcount_commands(spark, tmp_dir):
         path = os.path.join(tmp_dir, job)
         assert cli.main([job, *extra, src, path]) == 0
         out[job] = sorted(r.value for r in spark.read.text(path).collect())
-    assert out["wordcount"] == ["('Bye', 1)", "('World', 1)", "('World’', 1)", "('‘Hello', 1)"]
+    assert out["wordcount"] == ["('Cold', 1)", "('Water', 1)", "('Water’', 1)", "('‘Quiet', 1)"]
     assert out["wordcount-normalized"] == ["bye\t1", "world\t1", "world’\t1", "‘hello\t1"]
     assert out["wordcount-filtered"] == ["bye\t1", "hello\t1", "world\t2"]
 

@@ -19,8 +19,8 @@ def counts(df):
 
 
 def test_exact_count_keeps_curly_quotes_and_case(spark):
-    df = lines(spark, "‘Hello World Bye World’")
-    assert counts(ops.word_count_exact(df)) == {"‘Hello": 1, "World": 1, "Bye": 1, "World’": 1}
+    df = lines(spark, "‘Quiet Water Cold Water’")
+    assert counts(ops.word_count_exact(df)) == {"‘Quiet": 1, "Water": 1, "Cold": 1, "Water’": 1}
 
 
 def test_exact_count_keeps_empty_tokens(spark):
@@ -60,7 +60,7 @@ def test_lower_case_matches_python_on_dotted_i_and_final_sigma(spark):
 
 
 def test_normalize_strips_python_whitespace_only(spark):
-    samples = ["\t Hello World 　\r", "​X​", "   "]
+    samples = ["\t Quiet Water 　\r", "​X​", "   "]
     got = [r.line for r in ops.normalize_lines(lines(spark, *samples)).orderBy("line_id").collect()]
     assert got == [s.strip().lower() for s in samples]
 
@@ -83,8 +83,8 @@ def test_pattern_classes_are_unicode(spark):
 
 
 def test_filtered_count_with_quote_pattern(spark):
-    df = lines(spark, "‘Hello World Bye World’")
-    assert counts(ops.word_count_filtered(df, ["[‘’]"])) == {"hello": 1, "world": 2, "bye": 1}
+    df = lines(spark, "‘Quiet Water Cold Water’")
+    assert counts(ops.word_count_filtered(df, ["[‘’]"])) == {"quiet": 1, "water": 2, "cold": 1}
     assert ops.input_word_total(df, ["[‘’]"]).first().input_words == 4
 
 

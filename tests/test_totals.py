@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from vantage.sources.patterns import clean_pattern_rows, pattern_list
+from vantage.sources.patterns import all_pattern_lists, pattern_list
 from vantage.streaming.totals import TotalsTable
 
 
@@ -34,7 +34,26 @@ def test_totals_do_not_depend_on_batch_order(spark, tmp_dir):
 
 def test_missing_pattern_list_fails(spark):
     df = spark.createDataFrame([("punctuation", 1, "[.]")], "list_name string, line_no int, pattern string")
-    patterns = clean_pattern_rows(df)
-    assert pattern_list(patterns, "punctuation") == ["[.]"]
+    assert pattern_list(df, "punctuation") == ["[.]"]
     with pytest.raises(KeyError):
-        pattern_list(patterns, "no-such-list")
+        pattern_list(df, "no-such-list")
+    assert pattern_list(df, "no-such-list", missing_ok=True) == []
+
+
+def test_blank_pattern_list_is_empty_not_missing(spark):
+    df = spark.createDataFrame([("blank", 1, "  ")], "list_name string, line_no int, pattern string")
+    assert pattern_list(df, "blank") == []
+    assert all_pattern_lists(df) == {"blank": []}
+
+
+def test_late_batch_counts_and_half_written_batch_does_not(spark, tmp_dir):
+    table = TotalsTable(spark, f"{tmp_dir}/late")
+    one = spark.createDataFrame([("x", 1)], "word string, count long")
+    two = spark.createDataFrame([("y", 2)], "word string, count long")
+    assert table.apply(2, two)
+    # As a crash leaves it: data files, but no mark that the write was completed.
+    two.withColumnRenamed("count", "total").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{tmp_dir}/late/version=2/batch=1")
+    assert table.apply(1, one)
+    assert rows(table.read()) == [("x", 1), ("y", 2)]

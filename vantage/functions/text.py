@@ -19,6 +19,9 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
+WHITESPACE = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # A line ending: CR LF, a lone CR or a lone LF.
 LINE_ENDING = r"\r\n|\r|\n"
@@ -30,11 +33,7 @@ UNICODE_CLASSES_FLAG = "(?U)"
 
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing whitespace (the 29-character set)."""
-    return F.regexp_replace(
-        F.col(col) if isinstance(col, str) else col,
-        rf"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$",
-        "",
-    )
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def lower_full(col: Column | str) -> Column:
@@ -62,7 +61,7 @@ def split_whitespace(col: Column | str) -> Column:
 def split_lines(col: Column | str) -> Column:
     """Cut a text into lines; one final line ending does not start a new line."""
     c = F.col(col) if isinstance(col, str) else col
-    body = F.regexp_replace(c, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(c, r"(\r\n|\r|\n)\z", "")
     return F.split(body, LINE_ENDING, -1)
 
 

@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def index_label(train: DataFrame, col: str, out: str = "label", handle_invalid: str = "error") -> StringIndexerModel:
@@ -124,10 +125,13 @@ def select_features(df: DataFrame, label: str, categorical: Sequence[str] = ())
 def cast_numeric(df: DataFrame, cols: Sequence[str], strict: bool = False) -> DataFrame:
     """Cast columns to double in one projection.
 
-    Unparsable text becomes NULL; with ``strict`` it raises instead (under
-    ANSI mode, which is Spark's default).
+    Numbers are cast directly, other types by their text.  Unparsable text
+    becomes NULL; with ``strict`` it raises instead (under ANSI mode, which is
+    Spark's default).
     """
     def cast(c):
+        if isinstance(df.schema[c].dataType, NumericType):
+            return F.col(c).cast("double")
         text = F.col(c).cast("string")
         return text.cast("double") if strict else text.try_cast("double")
 

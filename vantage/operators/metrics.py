@@ -70,8 +70,8 @@ def holdout_runs_for_rule(
         ]
     wide = scored.agg(*aggs)
     for r in range(1, len(seeds) + 1):
-        wide = wide.withColumn(f"train_accuracy_{r}", F.col(f"train_ok_{r}") / F.col(f"train_count_{r}"))
-        wide = wide.withColumn(f"test_accuracy_{r}", F.col(f"test_ok_{r}") / F.col(f"test_count_{r}"))
+        wide = wide.withColumn(f"train_accuracy_{r}", F.try_divide(F.col(f"train_ok_{r}"), F.col(f"train_count_{r}")))
+        wide = wide.withColumn(f"test_accuracy_{r}", F.try_divide(F.col(f"test_ok_{r}"), F.col(f"test_count_{r}")))
     return _runs_frame(wide, seeds, ["train_count", "test_count", "train_accuracy", "test_accuracy"])
 
 
@@ -94,9 +94,9 @@ def majority_baseline(
         wide = (
             wide.withColumn(f"majority_{r}", F.when(majority_zero, 0.0).otherwise(1.0))
             .withColumn(f"train_accuracy_{r}",
-                        F.when(majority_zero, train0).otherwise(train_n - train0) / train_n)
+                        F.try_divide(F.when(majority_zero, train0).otherwise(train_n - train0), train_n))
             .withColumn(f"test_accuracy_{r}",
-                        F.when(majority_zero, test0).otherwise(test_n - test0) / test_n)
+                        F.try_divide(F.when(majority_zero, test0).otherwise(test_n - test0), test_n))
         )
     return _runs_frame(wide, seeds, ["majority", "train_accuracy", "test_accuracy"])
 
@@ -268,13 +268,22 @@ def approx_area_under_roc(scored: DataFrame, score: str = "score", label: str =
     per_bin = b.groupBy("bin").agg(
         F.count_if(F.col("y") == 1.0).alias("pos"), F.count_if(F.col("y") == 0.0).alias("neg")
     )
+    return binned_area(per_bin)
+
+
+def binned_area(per_bin: DataFrame) -> DataFrame:
+    """positives, negatives and AUC from ``bin``, ``pos`` and ``neg`` counts.
+
+    Products are formed as doubles, since those of counts pass 64 bits from a
+    few billion rows per class.  NULL where a class is empty.
+    """
     w = Window.orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_bin.withColumn("pos_above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
     agg = ranked.agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") * 0.5)).alias("wins"),
+        F.sum(F.col("neg").cast("double") * (F.col("pos_above") + F.col("pos") * 0.5)).alias("wins"),
     )
     return agg.select(
         F.col("positives").cast("long"), F.col("negatives").cast("long"),
-        (F.col("wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+        F.try_divide(F.col("wins"), F.col("positives").cast("double") * F.col("negatives")).alias("auc"),
     )

@@ -183,6 +183,11 @@ def pattern_removal_effect(
     expanded = df.select(F.explode(F.array(*variants)).alias("v")).select("v.list_name", "v.text")
     words = expanded.select("list_name", F.explode(split_whitespace("text")).alias("word"))
     per_word = words.groupBy("list_name", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_word.groupBy("list_name").agg(
-        F.sum("n").cast("long").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")
-    )
+    counts = per_word.groupBy(F.col("list_name").alias("of")).agg(
+        F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_words"))
+    names = df.sparkSession.createDataFrame(
+        [(None,), *[(n,) for n in sorted(pattern_lists)]], "list_name string")
+    # A list that removes every word still has its row.
+    return names.join(counts, F.col("list_name").eqNullSafe(F.col("of")), "left").select(
+        "list_name", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
+        F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))

@@ -26,13 +26,13 @@ from vantage.schemas import (
     NUMERIC_FEATURES,
 )
 from vantage.sources.sinks import read_csv_report, sink_csv
-from vantage.sources.tables import new_work_dir, read_spread, read_table
+from vantage.sources.tables import new_work_dir, read_table
 
 RULE_SEEDS = list(range(221, 231))
 
 
 def _connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "connections")
+    return read_table(spark, data_dir, "connections")
 
 
 def _scored_by_rule(spark: SparkSession, data_dir: str, rule=RULE_A) -> DataFrame:
@@ -163,6 +163,48 @@ def rule_holdout_runs(spark: SparkSession, data_dir: str, rule=RULE_A) -> DataFr
     return metrics.holdout_runs_for_rule(_scored_by_rule(spark, data_dir, rule), RULE_SEEDS)
 
 
+def service_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the threshold rule per service code, NULL included.
+
+    Services with many ``false_positives`` cause the most false alarms.
+    """
+    label, prediction = F.col("label") == 1.0, F.col("prediction") == 1.0
+    return _connections(spark, data_dir).select(
+        "service", binary_label("attack").alias("label"), rule_prediction(RULE_A).alias("prediction"),
+    ).groupBy("service").agg(
+        F.count_if(label & prediction).alias("true_positives"),
+        F.count_if(~label & prediction).alias("false_positives"),
+        F.count_if(~label & ~prediction).alias("true_negatives"),
+        F.count_if(label & ~prediction).alias("false_negatives"))
+
+
+SERVICE_CONFUSION_SQL = """
+    WITH scored AS (
+        SELECT service,
+               coalesce(trim(attack, ' ') IN ('normal', 'normal.'), false) AS normal,
+               coalesce(serror_rate >= 0.5 AND NOT isnan(serror_rate), false)
+                 OR coalesce(rerror_rate >= 0.5 AND NOT isnan(rerror_rate), false)
+                 OR coalesce(num_failed_logins >= 1, false) AS alarm
+        FROM connections)
+    SELECT service, count(*) FILTER (NOT normal AND alarm), count(*) FILTER (normal AND alarm),
+           count(*) FILTER (normal AND NOT alarm), count(*) FILTER (NOT normal AND NOT alarm)
+    FROM scored GROUP BY service
+"""
+
+
+def duplicate_deliveries(table: DataFrame) -> DataFrame:
+    """Records that an ingested table holds more than once, counted per sensor.
+
+    Rows are deliveries of one record when all columns agree, NULL with NULL
+    and NaN with NaN.  The sensor is ``source_file`` up to its first slash;
+    sensors without repeats have zeros.
+    """
+    same = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("deliveries"))
+    return same.groupBy(F.substring_index("source_file", "/", 1).alias("sensor")).agg(
+        F.count_if(F.col("deliveries") > 1).alias("repeated_records"),
+        F.sum(F.col("deliveries") - 1).alias("extra_deliveries"))
+
+
 def rule_accuracy_summary(spark: SparkSession, data_dir: str, ddof: int = 0) -> DataFrame:
     """max, min, average and stddev of train and test accuracy over the rule runs."""
     return metrics.accuracy_summary(rule_holdout_runs(spark, data_dir), ddof)
@@ -245,7 +287,7 @@ def index_attack_label(spark: SparkSession, data_dir: str, seed: int = 221) -> D
     labels = model.labels
     counts = train.groupBy("attack").agg(F.count(F.lit(1)).alias("count"))
     idx = spark.createDataFrame([(v, float(i)) for i, v in enumerate(labels)], "attack string, index double")
-    return counts.join(F.broadcast(idx), "attack").select("attack", "count", "index")
+    return counts.join(idx, "attack").select("attack", "count", "index")
 
 
 def _code_text(df: DataFrame) -> DataFrame:
@@ -272,8 +314,8 @@ def index_categories(spark: SparkSession, data_dir: str, seed: int = 1) -> DataF
     )
     counts = long.groupBy("column", "value").agg(F.count_if("is_train").alias("train_count"))
     return (
-        counts.join(F.broadcast(fitted.drop("width")), ["column", "value"], "left")
-        .join(F.broadcast(widths), "column")
+        counts.join(fitted.drop("width"), ["column", "value"], "left")
+        .join(widths, "column")
         .select("column", "value", "train_count",
                 F.coalesce("index", (F.col("width") - 1).cast("double")).alias("index"), "width")
     )
@@ -530,7 +572,7 @@ def write_csv_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     fail-if-exists write must be refused and leave the folder unchanged.
     """
     path = out_dir or new_work_dir(spark, "attack-report")
-    report = attack_report(spark, data_dir)
+    report = attack_report(spark, data_dir).persist()
     sink_csv(report, path, "errorifexists")
     sink_csv(report, path, "overwrite")
     sink_csv(report, path, "append")
@@ -541,6 +583,7 @@ def write_csv_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
             raise
     else:
         raise RuntimeError("fail-if-exists write was not refused")
+    report.unpersist()
     return read_csv_report(spark, path, "attack string, n long")
 
 

@@ -15,13 +15,13 @@ from vantage.operators import text as ops
 from vantage.sources import counts as count_src
 from vantage.sources.patterns import all_pattern_lists, clean_pattern_rows, pattern_list
 from vantage.sources.sinks import sink_text_counts
-from vantage.sources.tables import new_work_dir, read_spread, read_table
+from vantage.sources.tables import new_work_dir, read_table
 
 DEFAULT_LIST = "punctuation"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "text_lines")
+    return read_table(spark, data_dir, "text_lines")
 
 
 def _patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def scan_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_skip_patterns(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
                          case_sensitive: bool = False) -> DataFrame:
     """line_id and the normalized line with the list's patterns deleted in order."""
-    patterns = pattern_list(_patterns(spark, data_dir), list_name)
+    patterns = pattern_list(read_table(spark, data_dir, "skip_patterns"), list_name)
     return ops.remove_patterns(_lines(spark, data_dir), patterns, case_sensitive=case_sensitive)
 
 
@@ -121,7 +121,7 @@ def word_count_filtered(spark: SparkSession, data_dir: str, list_name: str = DEF
     and reports the input-words counter (total tokens emitted), which is the
     sum of the written counts.
     """
-    patterns = pattern_list(_patterns(spark, data_dir), list_name)
+    patterns = pattern_list(read_table(spark, data_dir, "skip_patterns"), list_name)
     counts = ops.word_count_filtered(_lines(spark, data_dir), patterns, case_sensitive=case_sensitive)
     path = output_dir or new_work_dir(spark, "word-count-filtered")
     sink_text_counts(counts, path, template="tab")
@@ -135,7 +135,7 @@ def word_count_filtered(spark: SparkSession, data_dir: str, list_name: str = DEF
 def input_word_total(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
                      case_sensitive: bool = False) -> DataFrame:
     """list_name and the number of tokens the filtered count emits."""
-    patterns = pattern_list(_patterns(spark, data_dir), list_name)
+    patterns = pattern_list(read_table(spark, data_dir, "skip_patterns"), list_name)
     total = ops.input_word_total(_lines(spark, data_dir), patterns, case_sensitive=case_sensitive)
     return total.select(F.lit(list_name).alias("list_name"), "input_words")
 
@@ -162,7 +162,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and distinct words left by each pattern list, and with none."""
-    lists = all_pattern_lists(_patterns(spark, data_dir))
+    lists = all_pattern_lists(read_table(spark, data_dir, "skip_patterns"))
     return ops.pattern_removal_effect(_lines(spark, data_dir), lists)
 
 
@@ -177,13 +177,13 @@ def write_word_counts_text(spark: SparkSession, data_dir: str, output_dir: str |
 
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized word count over the text of every document."""
-    docs = read_spread(spark, data_dir, "documents").select("text")
+    docs = read_table(spark, data_dir, "documents").select("text")
     return ops.word_count_normalized(docs, "text")
 
 
 def word_count_exact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact single-space count over documents cut into lines."""
-    docs = read_spread(spark, data_dir, "documents").select("text")
+    docs = read_table(spark, data_dir, "documents").select("text")
     return ops.word_count_lines_of_text(docs, "text")
 
 

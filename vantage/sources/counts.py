@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A count is an optional sign and ASCII digits, after stripping spaces.
-COUNT_PATTERN = r"^[+-]?[0-9]+$"
+COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def parse_count(text: Column) -> Column:

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from vantage.functions.text import strip_whitespace
 
-# A pattern list larger than this is not a side file; refuse to inline it.
-MAX_PATTERNS = 10_000
-
-
 def clean_pattern_rows(
     df: DataFrame, list_col: str = "list_name", order_col: str = "line_no", pattern_col: str = "pattern"
 ) -> DataFrame:
@@ -49,35 +45,23 @@ def scan_skip_patterns(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     return clean_pattern_rows(raw)
 
 
-def pattern_list(patterns: DataFrame, list_name: str | None) -> list[str]:
+def pattern_list(rows: DataFrame, list_name: str | None, missing_ok: bool = False) -> list[str]:
     """The ordered patterns of one list, for use as plan literals.
 
-    Raises ``KeyError`` when the list does not exist.
+    ``rows`` are raw pattern rows (``list_name``, ``line_no``, ``pattern``).  A
+    list that holds nothing but blanks is empty; one without any row raises
+    ``KeyError``, or counts as empty with ``missing_ok``.
     """
-    rows = (
-        patterns.where(F.col("list_name") == list_name)
-        .orderBy("position")
-        .select("pattern")
-        .limit(MAX_PATTERNS + 1)
-        .collect()
-    )
-    if not rows:
+    own = rows.where(F.col("list_name") == list_name)
+    found = clean_pattern_rows(own).orderBy("position").select("pattern").collect()
+    if not found and not missing_ok and own.isEmpty():
         raise KeyError(f"pattern list {list_name!r} does not exist")
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"pattern list {list_name!r} has more than {MAX_PATTERNS} patterns")
-    return [r.pattern for r in rows]
+    return [r.pattern for r in found]
 
 
-def all_pattern_lists(patterns: DataFrame) -> dict[str, list[str]]:
-    """Every list with its ordered patterns (bounded by ``MAX_PATTERNS`` rows)."""
-    rows = (
-        patterns.orderBy("list_name", "position")
-        .limit(MAX_PATTERNS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} patterns in total")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r.list_name, []).append(r.pattern)
+def all_pattern_lists(rows: DataFrame) -> dict[str, list[str]]:
+    """Every list of the raw pattern rows with its ordered patterns, blank lists included."""
+    out = {r.list_name: [] for r in rows.select("list_name").distinct().collect()}
+    for r in clean_pattern_rows(rows).orderBy("list_name", "position").collect():
+        out[r.list_name].append(r.pattern)
     return out

@@ -14,29 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on an input that arrives in fewer partitions than cores.
-
-    A small table stored as one row group is read by a single task; regex
-    tokenizing or hashing then runs on one core.  Such an input is dealt out
-    round-robin to as many partitions as the cluster has cores.  A large
-    input already has more partitions than cores and is left untouched, so
-    this never adds a shuffle of big data.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the input as it is.
-        return df
-    return df.repartition(cores) if current < cores else df
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` followed by ``spread``."""
-    return spread(read_table(spark, data_dir, name))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
@@ -86,3 +63,23 @@ def persisted(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    fs, place = _file_system(spark, path)
+    return fs.exists(place)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder in order, without hidden and bookkeeping ones; none if it is missing."""
+    fs, place = _file_system(spark, path)
+    if not fs.exists(place):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(place)]
+    return sorted(n for n in names if not n.startswith(("_", ".")))

@@ -27,6 +27,7 @@ from vantage.operators.profile import valid_row
 from vantage.operators.text import normalized_tokens
 from vantage.schemas import CONNECTION_COLUMNS, NUMERIC_FEATURES, connection_schema
 from vantage.sources.counts import malformed_count_lines, parse_count
+from vantage.sources.tables import folder_names
 
 
 def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -43,11 +44,8 @@ def _run(writer, checkpoint: str, name: str):
 
 
 def _has_output(spark: SparkSession, out_dir: str) -> bool:
-    try:
-        spark.read.parquet(out_dir).schema
-        return True
-    except Exception:
-        return False
+    """Whether any batch was written; errors of the storage are raised."""
+    return bool(folder_names(spark, out_dir))
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
@@ -140,12 +138,13 @@ def stream_merge_partial_counts(spark: SparkSession, source_dir: str, schema: St
 
 def stream_hourly_label_counts(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
                                event_time: str = "captured_at", lateness: str = "49 hours",
-                               max_files: int | None = None) -> DataFrame:
+                               max_files: int | None = None, report=print) -> DataFrame:
     """Per capture hour: rows, normal and anomalous counts, late records included.
 
     The watermark keeps each hour's state for ``lateness`` past the newest
     capture time seen, so records arriving up to 48 hours after their hour
-    still count; older state is dropped, which bounds the state store.
+    still count; older state is dropped, which bounds the state store.  Rows
+    that came too late, or have no capture time, are counted and reported.
     """
     rows = _file_stream(spark, source_dir, schema, max_files=max_files)
     label = binary_label("attack")
@@ -156,7 +155,9 @@ def stream_hourly_label_counts(spark: SparkSession, source_dir: str, schema: Str
         rows.withColumn("_event", F.col(event_time).cast("timestamp"))
         .withWatermark("_event", lateness)
         .groupBy(F.window("_event", "1 hour").alias("w"),
-                 F.date_trunc("hour", F.col(event_time)).alias("hour"))
+                 F.make_timestamp_ntz(
+                     *[part(F.col(event_time)) for part in (F.year, F.month, F.day, F.hour)],
+                     F.lit(0), F.lit(0)).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(label == 0.0).alias("normal"),
@@ -168,9 +169,13 @@ def stream_hourly_label_counts(spark: SparkSession, source_dir: str, schema: Str
     _run(writer, f"{work_dir}/checkpoint", "hourly_labels")
     out = latest_per_key(spark, f"{work_dir}/hours", ["window_start", "hour"], ["rows", "normal", "anomalous"],
                          "window_start timestamp, hour timestamp_ntz, rows long, normal long, anomalous long")
-    return out.groupBy("hour").agg(
+    result = out.groupBy("hour").agg(
         F.sum("rows").alias("rows"), F.sum("normal").alias("normal"), F.sum("anomalous").alias("anomalous")
     )
+    if report is not None:
+        arrived = spark.read.schema(schema).parquet(source_dir).count()
+        report(f"rows not counted: {arrived - (result.agg(F.sum('rows')).first()[0] or 0)}")
+    return result
 
 
 def ingest_connection_files(spark: SparkSession, landing_dir: str, work_dir: str,

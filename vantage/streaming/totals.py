@@ -1,11 +1,10 @@
 """A word-totals table updated in place by numbered batches, each applied once.
 
-The table is a series of snapshots ``<root>/version=<n>``; applying batch n
-reads the latest snapshot below n, adds the batch's counts per word (an
-upsert: existing words are updated, new words inserted) and writes snapshot
-n.  Re-applying batch n finds its snapshot and changes nothing, so a job
-restarted after a failure can replay batches safely.  Writes go through
-Spark's committer: a snapshot folder is either complete or absent.
+The table is a series of snapshots ``<root>/version=<n>/batch=<id>``: version n
+came about by adding batch ``id`` to version n - 1, in whatever order batches
+arrive.  A snapshot counts only once Spark has marked its write as completed;
+what a crash leaves behind is ignored.  Applying a batch again changes
+nothing, so a restarted job can replay its batches.  One job writes at a time.
 """
 
 from __future__ import annotations
@@ -13,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _readable(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+from vantage.sources.tables import folder_names, path_exists
 
 
 class TotalsTable:
@@ -28,33 +21,35 @@ class TotalsTable:
         self.root = root
         self.key = key
         self.value = value
-        self._versions: list[int] = []
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+    def snapshots(self) -> list[tuple[int, int]]:
+        """Version and batch id of every completed snapshot, oldest first."""
+        found = []
+        for version in folder_names(self.spark, self.root):
+            for batch in folder_names(self.spark, f"{self.root}/{version}"):
+                if path_exists(self.spark, f"{self.root}/{version}/{batch}/_SUCCESS"):
+                    found.append((int(version.split("=")[1]), int(batch.split("=")[1])))
+        return sorted(found)
 
-    def versions(self) -> list[int]:
-        if not _readable(self.spark, self.root):
-            return []
-        rows = self.spark.read.parquet(self.root).select("version").distinct().collect()
-        return sorted(int(r.version) for r in rows)
+    def _load(self, version: int, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/version={version}/batch={batch_id}")
 
     def apply(self, batch_id: int, counts: DataFrame, count_col: str = "count") -> bool:
         """Add ``counts`` (key, count) as batch ``batch_id``; False if already applied."""
-        if _readable(self.spark, self._path(batch_id)):
+        done = self.snapshots()
+        if batch_id in {b for _, b in done}:
             return False
-        earlier = [v for v in self.versions() if v < batch_id]
         new = counts.select(F.col(self.key), F.col(count_col).cast("long").alias(self.value))
-        if earlier:
-            prev = self.spark.read.parquet(self._path(max(earlier))).select(self.key, self.value)
-            new = prev.unionByName(new)
+        if done:
+            new = self._load(*done[-1]).select(self.key, self.value).unionByName(new)
         merged = new.groupBy(self.key).agg(F.sum(self.value).alias(self.value))
-        merged.write.mode("overwrite").parquet(self._path(batch_id))
+        version = done[-1][0] + 1 if done else 1
+        merged.write.mode("overwrite").parquet(f"{self.root}/version={version}/batch={batch_id}")
         return True
 
     def read(self) -> DataFrame:
         """The latest snapshot."""
-        versions = self.versions()
-        if not versions:
+        done = self.snapshots()
+        if not done:
             return self.spark.createDataFrame([], f"{self.key} string, {self.value} long")
-        return self.spark.read.parquet(self._path(max(versions))).select(self.key, self.value)
+        return self._load(*done[-1]).select(self.key, self.value)
