@@ -198,7 +198,7 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
         net.p["out"][:] = 0
         return net
     rng, hints = np.random.default_rng(5), telling_words(split, labels)
-    spare = max(1, 6000 // len(split))
+    spare = max(1, 4000 // len(split))
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
     scale, steps = {"word": 0.0, "char": 0.0}, 0
     for turn in range(rounds):
@@ -324,7 +324,7 @@ def score_texts(docs: DataFrame, net: GatedReader, text_col: str = "text",
     return docs.mapInPandas(run, f"{schema}, score double")
 
 
-def trained_network(spark: SparkSession, data_dir: str, max_rows: int = 3000) -> GatedReader:
+def trained_network(spark: SparkSession, data_dir: str, max_rows: int = 2000) -> GatedReader:
     """A network fitted on at most ``max_rows`` texts marked in ``labels.toxic``.
 
     Documents whose id's crc32 leaves the remainder 2 by 4 never train.
@@ -335,7 +335,7 @@ def trained_network(spark: SparkSession, data_dir: str, max_rows: int = 3000) ->
     return fit(sample["text"].tolist(), sample["label"].to_numpy(float))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, max_rows: int = 3000) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, max_rows: int = 2000) -> DataFrame:
     """Score every document for toxicity with a network fitted on ``labels.toxic``.
 
     One row per document: ``doc_id``, ``held_out`` (never trains), ``score`` in
