@@ -197,6 +197,8 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
     if len(set(labels.tolist())) < 2:
         net.p["out"][:] = 0
         return net
+    # Few windows are toxic, and one without words never is.
+    net.p["bias"][0] = -3
     rng, hints = np.random.default_rng(5), telling_words(split, labels)
     spare = max(1, 4000 // len(split))
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
@@ -220,9 +222,7 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
                 take = np.append(order[:1], rng.permutation(order[1:])[:spare])
             picked += [words[starts[k]:starts[k] + WINDOW] for k in take]
             marks += [labels[i]] * len(take)
-        # A window without words says nothing, so it must not carry the prior.
-        silent = max(1, len(picked) // 20)
-        picked, marks = picked + [[]] * silent, np.array(marks + [0] * silent, np.float32)
+        marks = np.array(marks, np.float32)
         weight = np.where(marks == 1, min(3.0, (marks == 0).sum() / marks.sum() / 2), 1.0)
         for _ in range(epochs):
             for part in np.array_split(rng.permutation(len(picked)), max(1, len(picked) // batch)):
