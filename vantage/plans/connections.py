@@ -290,11 +290,6 @@ def index_attack_label(spark: SparkSession, data_dir: str, seed: int = 221) -> D
     return counts.join(idx, "attack").select("attack", "count", "index")
 
 
-def _code_text(df: DataFrame) -> DataFrame:
-    return df.select("conn_id", *[F.col(c).cast("string").alias(c) for c in CATEGORY_CODES],
-                     *[c for c in df.columns if c not in CATEGORY_CODES and c != "conn_id"])
-
-
 def _fit_code_indexer(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, StringIndexerModel]:
     df = _connections(spark, data_dir).select("conn_id", *CATEGORY_CODES)
     model = features.index_categories(df.where(in_train(seed, "conn_id")), CATEGORY_CODES)
