@@ -10,7 +10,8 @@ from itertools import chain, islice
 import numpy as np
 from tokenizers import Tokenizer
 
-_SPACE_RUN = re.compile(r"\s | \s")
+MARK = "^"
+_SPACE_RUN = re.compile(r" (?:\s|(?<=\s ))")
 
 
 class Numbers(dict):
@@ -35,6 +36,8 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.spaces_matter, self.most_words = spaces_matter, most_words
+        # The id of a lone mark, which parts words that are encoded together.
+        self.mark_id = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids[-1]
         self.clear()
 
     def clear(self) -> None:
@@ -72,17 +75,42 @@ class WordEncoder:
         return self.pool[at], np.diff(totals, prepend=0)
 
     def learn(self, known: int, fresh: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        total = int(size.sum())
-        self.pool = _grown(self.pool, self.used + total)
-        self.pool[self.used:self.used + total] = np.fromiter(
-            chain.from_iterable(found), np.uint32, total)
-        end = known + len(fresh)
+        """Encode new words, many to a string, which costs less than one by one.
+
+        Words that hold the mark or would touch the one before stand alone.
+        """
+        alone = np.fromiter((MARK in w or self.spaces_matter and w[0] != " " for w in fresh),
+                            bool, len(fresh))
+        joined = [w for w, a in zip(fresh, alone) if not a]
+        ids, size = self.encode_joined(joined)
+        if len(size) != len(joined):
+            alone[:] = True
+            ids, size = ids[:0], size[:0]
+        found = self.tokenizer.encode_batch_fast(
+            [w for w, a in zip(fresh, alone) if a], add_special_tokens=False)
+        ids = np.append(ids, _flat(found))
+        size = np.append(size, np.fromiter(map(len, found), np.int64, len(found)))
+
+        end, order = known + len(fresh), known + np.argsort(alone, kind="stable")
+        self.pool = _grown(self.pool, self.used + len(ids))
+        self.pool[self.used:self.used + len(ids)] = ids
         self.first, self.size = _grown(self.first, end), _grown(self.size, end)
-        self.size[known:end] = size
-        self.first[known:end] = self.used + np.cumsum(size) - size
-        self.used += total
+        self.size[order] = size
+        self.first[order] = self.used + np.cumsum(size) - size
+        self.used += len(ids)
+
+    def encode_joined(self, words: list[str], together: int = 50) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and how many lie before each mark."""
+        mark = f" {MARK}" if self.spaces_matter else f" {MARK} "
+        ids = _flat(self.tokenizer.encode_batch_fast(
+            [mark.join(words[k:k + together]) + mark for k in range(0, len(words), together)],
+            add_special_tokens=False))
+        marks = np.flatnonzero(ids == self.mark_id)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+
+def _flat(found: list) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
 
 
 def _grown(array: np.ndarray, need: int) -> np.ndarray:
