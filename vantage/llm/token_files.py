@@ -12,7 +12,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,24 +41,24 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, spaces_matter
     ordered = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, before = encoder(vocabulary_file, spaces_matter).encode, None, 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, before = encoder(vocabulary_file, spaces_matter).encode, 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             for k in range(0, len(batch), 512):
-                rows = batch.iloc[k:k + 512]
-                ids, sizes = encode(rows["text"].tolist())
-                ends = np.cumsum(sizes)
-                ids = np.insert(ids, ends, end_id)
-                sizes = sizes + 1
-                ends = np.cumsum(sizes)
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].array, "part": part, "before": before + ends - sizes,
-                    "tokens": np.split(ids.astype(np.int32), ends[:-1])})
+                rows = batch.slice(k, 512)
+                ids, sizes = encode(rows.column("text").to_pylist())
+                ids = np.insert(ids, np.cumsum(sizes), end_id).astype(np.int32)
+                ends = np.append(0, np.cumsum(sizes + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(np.full(len(rows), part, np.int32)),
+                     pa.array(before + ends[:-1]),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
+                    ["doc_id", "part", "before", "tokens"])
                 before += int(ends[-1])
 
     kind = ordered.schema["doc_id"].dataType.simpleString()
-    ordered.mapInPandas(run, f"doc_id {kind}, part int, before long, tokens array<int>").write.options(
+    ordered.mapInArrow(run, f"doc_id {kind}, part int, before long, tokens array<int>").write.options(
         **PARQUET).parquet(path)
 
 
@@ -67,10 +66,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The written documents with ``start``: how many ids lie before them in all files."""
     rows = spark.read.parquet(path)
     totals = rows.groupBy("part").agg(F.max(F.col("before") + F.size("tokens")).alias("total"))
-    # One row for each file.
+    # One row for each file, of which there are no more than shuffle partitions.
     order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("part", F.coalesce(F.sum("total").over(order), F.lit(0)).alias("earlier"))
-    return rows.join(totals, "part").select(
+    return rows.join(F.broadcast(totals), "part").select(
         "doc_id", (F.col("earlier") + F.col("before")).alias("start"), "tokens")
 
 
