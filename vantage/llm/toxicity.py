@@ -150,18 +150,25 @@ class GatedReader:
             d_gates[t, :, 3 * h * way:3 * h * (way + 1)] = np.hstack([d_reset, d_hold, d_new])
             g["back"][way] += s.T @ past
             carry[way] = ds * (1 - move) + past @ p["back"][way].T
-        flat = np.zeros((len(words), 6 * h), np.float32)
-        np.add.at(flat, index.ravel(), d_gates.reshape(-1, 6 * h))
+        flat = summed(d_gates.reshape(-1, 6 * h), index.ravel(), len(words))
         g["in"], g["in_bias"] = x.T @ flat, flat.sum(0)
         dx = flat @ p["in"].T
-        g["word"] = np.zeros_like(p["word"])
-        np.add.at(g["word"], ids, dx[:, :WORD_DIM])
-        g["char"] = np.zeros_like(p["char"])
+        g["word"] = summed(dx[:, :WORD_DIM], ids, len(p["word"]))
         owner = np.repeat(np.arange(len(words)), counts.astype(int))
-        np.add.at(g["char"], slots, (dx[:, WORD_DIM:] / counts[:, None])[owner])
+        g["char"] = summed((dx[:, WORD_DIM:] / counts[:, None])[owner], slots, len(p["char"]))
         return g
 
 
+def summed(rows: np.ndarray, slots: np.ndarray, n: int) -> np.ndarray:
+    """An array of ``n`` rows, each the sum of the ``rows`` that go to its slot."""
+    order = np.argsort(slots, kind="stable")
+    ordered = slots[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    out = np.zeros((n, rows.shape[1]), rows.dtype)
+    out[ordered[first]] = np.add.reduceat(rows[order], first, axis=0)
+    return out
+
+
 def sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
 
@@ -181,6 +188,14 @@ def telling_words(texts: list[list[str]], labels: np.ndarray) -> dict[str, float
             for w, c in seen[1].items() if c > 2}
 
 
+def hint_sums(words: list[str], starts: np.ndarray, hints: dict[str, float]) -> np.ndarray:
+    """The two highest hints of each window, added up."""
+    value = np.full(starts[-1] + WINDOW, -np.inf)
+    value[:len(words)] = [hints.get(w[:5], 0.0) for w in words]
+    top = np.partition(value[starts[:, None] + np.arange(WINDOW)], -2, axis=1)[:, -2:]
+    return np.where(np.isfinite(top), top, 0.0).sum(1)
+
+
 def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
         batch: int = 256) -> GatedReader:
     """Train on whole texts of which only the worst window explains the label.
@@ -201,6 +216,8 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
     net.p["bias"][0] = -3
     rng, hints = np.random.default_rng(5), telling_words(split, labels)
     spare = max(1, 4000 // len(split))
+    starts = [windows_of(len(words)) for words in split]
+    hinted = [hint_sums(words, at, hints) for words, at in zip(split, starts)]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
     scale, steps = {"word": 0.0, "char": 0.0}, 0
     for turn in range(rounds):
@@ -209,18 +226,14 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
         for i, words in enumerate(split):
             if not words:
                 continue
-            starts = windows_of(len(words))
-            value = np.array([hints.get(w[:5], 0.0) for w in words])
-            suspicion = np.array([np.sort(value[s:s + WINDOW])[-2:].sum() for s in starts])
-            if found is not None:
-                suspicion = found[i] + suspicion * labels[i]
+            suspicion = hinted[i] if found is None else found[i] + hinted[i] * labels[i]
             order = np.argsort(-suspicion, kind="stable")
             if labels[i]:
                 take = order[:4][suspicion[order[:4]] >= 0.7 * suspicion[order[0]]]
                 take = take if len(take) else order[:1]
             else:
                 take = np.append(order[:1], rng.permutation(order[1:])[:spare])
-            picked += [words[starts[k]:starts[k] + WINDOW] for k in take]
+            picked += [words[starts[i][k]:starts[i][k] + WINDOW] for k in take]
             marks += [labels[i]] * len(take)
         marks = np.array(marks, np.float32)
         weight = np.where(marks == 1, min(3.0, (marks == 0).sum() / marks.sum() / 2), 1.0)
@@ -326,7 +339,7 @@ def score_texts(docs: DataFrame, net: GatedReader, text_col: str = "text",
     return docs.mapInPandas(run, f"{schema}, score double")
 
 
-def trained_network(spark: SparkSession, data_dir: str, max_rows: int = 2000) -> GatedReader:
+def trained_network(spark: SparkSession, data_dir: str, max_rows: int = 8000) -> GatedReader:
     """A network fitted on at most ``max_rows`` texts marked in ``labels.toxic``.
 
     Documents whose id's crc32 leaves the remainder 2 by 4 never train.
@@ -337,7 +350,7 @@ def trained_network(spark: SparkSession, data_dir: str, max_rows: int = 2000) ->
     return fit(sample["text"].tolist(), sample["label"].to_numpy(float))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, max_rows: int = 2000) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, max_rows: int = 8000) -> DataFrame:
     """Score every document for toxicity with a network fitted on ``labels.toxic``.
 
     One row per document: ``doc_id``, ``held_out`` (never trains), ``score`` in
