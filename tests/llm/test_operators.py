@@ -164,6 +164,24 @@ def test_similar_groups_equal_brute_force(spark):
         assert got[a].class_id in near | {a} or len(near) > 0
 
 
+def test_blocks_compared_in_pairs_connect_what_the_whole_group_does():
+    rng = np.random.default_rng(2)
+    for chance in (0.02, 0.08, 1.0):
+        linked = rng.random((40, 40)) < chance
+        linked |= linked.T
+        blocks, edges = np.array_split(np.arange(40), 4), []
+        for a, b in combinations(range(4), 2):
+            both = np.append(blocks[a], blocks[b])
+            edges += similar.stars(both, linked[np.ix_(both, both)], 10)
+        assert chance < 1 or len(edges) == 6
+        for own in blocks:
+            edges += similar.stars(own, linked[np.ix_(own, own)], 0)
+        found = np.zeros((40, 40), bool)
+        for i, r in edges:
+            found[i, r] = found[r, i] = True
+        assert (similar.roots(found) == similar.roots(linked)).all()
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark):
     passage = prose(1, 80)
     rows = [(i, f"own line {i}\n{passage}\nlast line {i}", "s", "r") for i in range(5)]

@@ -27,6 +27,7 @@ TOKENS = 96
 SMALL = 32
 BRANCHES = 2
 BLOCK = 48
+HELD_ROWS = 200_000
 _RNG = np.random.default_rng(17)
 _FACTORS = _RNG.integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -134,7 +135,9 @@ def compare_groups(rows: DataFrame, group: str, size: str, payload: str,
     Members are dealt into blocks of about ``BLOCK``; ``compare(ids, payloads,
     weights, split)`` gets two blocks end to end (``split`` is where the second
     begins; 0 if it is the first again) and returns result columns.  A group of
-    any size thus spreads over many tasks, and no pair becomes a row.
+    any size thus spreads over many tasks, and no pair becomes a row.  Results for
+    the same ``a`` and ``b`` are merged, their ``links`` added up, before they
+    leave the task.
     """
     blocks = (
         rows.withColumn("block", F.pmod(F.xxhash64("set_id"), F.ceil(F.col(size) / BLOCK)))
@@ -150,26 +153,52 @@ def compare_groups(rows: DataFrame, group: str, size: str, payload: str,
     tiles = tiles.select("split", *[F.col(f"m.{c}").alias(c) for c in ("set_id", "payload", "weight")])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
         for batch in batches:
-            parts = [compare(list(t.set_id), list(t.payload), np.asarray(t.weight, np.int64), t.split)
-                     for t in batch.itertuples(index=False) if len(t.set_id) > 1]
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+            for t in batch.itertuples(index=False):
+                if len(t.set_id) > 1:
+                    held.append(compare(
+                        list(t.set_id), list(t.payload), np.asarray(t.weight, np.int64), t.split))
+                    rows += len(held[-1])
+                if rows > HELD_ROWS:
+                    yield merged(held)
+                    held, rows = [], 0
+        if rows:
+            yield merged(held)
 
     return tiles.mapInPandas(run, schema)
 
 
-def stars(ids: list[bytes], linked: np.ndarray) -> list[tuple[bytes, bytes]]:
-    """Edges that connect what ``linked`` connects: each member to its group's first."""
-    root = np.arange(len(ids))
+def merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """All parts as one table with a row for each ``a`` and ``b``; ``links`` are added up."""
+    rows = pd.concat([p for p in parts if len(p)], ignore_index=True)
+    if "links" not in rows:
+        return rows.drop_duplicates()
+    return rows.groupby(["a", "b"], dropna=False, sort=False, as_index=False)["links"].sum()
+
+
+def roots(linked: np.ndarray) -> np.ndarray:
+    """The first member of each member's connected component."""
+    root = np.arange(len(linked))
     while True:
-        low = np.minimum(root, np.where(linked, root, len(ids)).min(1))
+        low = np.minimum(root, np.where(linked, root, len(root)).min(1))
         low = low[low]
         if (low == root).all():
-            return [(ids[i], ids[r]) for i, r in enumerate(root) if i != r]
+            return root
         root = low
 
 
+def stars(ids: list[bytes], linked: np.ndarray, split: int) -> list[tuple[bytes, bytes]]:
+    """Edges that connect what ``linked`` connects, towards each component's first member.
+
+    What is connected inside one of two blocks is left to the comparison of that
+    block with itself, so blocks of near copies are joined by a single edge.
+    """
+    root = roots(linked)
+    known = roots(linked & ~between(split, len(ids))) if split else np.arange(len(ids))
+    return [(ids[i], ids[r]) for i, r in enumerate(root) if i != r and known[i] == i]
+
+
 def between(split: int, n: int) -> np.ndarray:
     """Which pairs of a tile are its own: those across the blocks, or all of one block."""
     side = np.arange(n) < split
@@ -221,7 +250,7 @@ def similar_groups(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9
         same = np.zeros((len(t), len(t)), np.int16)
         for column in t.T:
             same += column[:, None] == column
-        edges = stars(ids, between(split, len(ids)) & (same >= (similarity - 0.2) * TOKENS))
+        edges = stars(ids, same >= (similarity - 0.2) * TOKENS, split)
         return pd.DataFrame(edges, columns=["a", "b"])
 
     found = buckets(sets.select("set_id", "tokens"), similarity, recall).withColumn(
@@ -254,10 +283,10 @@ def similar_groups(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9
         sets = [np.frombuffer(b, np.uint64) for b in items]
         size = np.array([len(s) for s in sets])
         shared = overlaps(sets)
-        linked = between(split, len(ids)) & (
-            shared >= similarity * (size[:, None] + size - shared) - 1e-9)
-        counts = pd.DataFrame({"a": ids, "b": None, "links": linked @ weight})
-        edges = pd.DataFrame(stars(ids, linked), columns=["a", "b"]).assign(links=0)
+        linked = shared >= similarity * (size[:, None] + size - shared) - 1e-9
+        counts = pd.DataFrame({
+            "a": ids, "b": None, "links": (linked & between(split, len(ids))) @ weight})
+        edges = pd.DataFrame(stars(ids, linked, split), columns=["a", "b"]).assign(links=0)
         return pd.concat([counts[counts.links > 0], edges], ignore_index=True)
 
     compared = persisted(compare_groups(full, "root", "group_size", "items", exact,
