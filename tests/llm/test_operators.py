@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -182,6 +183,16 @@ def test_blocks_compared_in_pairs_connect_what_the_whole_group_does():
         assert (similar.roots(found) == similar.roots(linked)).all()
 
 
+def test_merged_edges_lead_to_the_smallest_id():
+    edges = pd.DataFrame([(b"e", b"d"), (b"d", b"c"), (b"b", b"c"), (b"x", b"y"), (b"e", b"c")],
+                         columns=["a", "b"])
+    got = similar.merged([edges, edges[:0], edges])
+    assert set(zip(got.a, got.b)) == {(b"c", b"b"), (b"d", b"b"), (b"e", b"b"), (b"y", b"x")}
+    counts = pd.DataFrame({"a": [b"c", b"c"], "b": None, "links": [2, 3]})
+    got = similar.merged([counts, edges.assign(links=0)])
+    assert got.links.sum() == 5 and len(got) == 5
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark):
     passage = prose(1, 80)
     rows = [(i, f"own line {i}\n{passage}\nlast line {i}", "s", "r") for i in range(5)]

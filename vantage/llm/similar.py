@@ -135,9 +135,8 @@ def compare_groups(rows: DataFrame, group: str, size: str, payload: str,
     Members are dealt into blocks of about ``BLOCK``; ``compare(ids, payloads,
     weights, split)`` gets two blocks end to end (``split`` is where the second
     begins; 0 if it is the first again) and returns result columns.  A group of
-    any size thus spreads over many tasks, and no pair becomes a row.  Results for
-    the same ``a`` and ``b`` are merged, their ``links`` added up, before they
-    leave the task.
+    any size thus spreads over many tasks, and no pair becomes a row.  Results are
+    merged before they leave the task.
     """
     blocks = (
         rows.withColumn("block", F.pmod(F.xxhash64("set_id"), F.ceil(F.col(size) / BLOCK)))
@@ -170,11 +169,28 @@ def compare_groups(rows: DataFrame, group: str, size: str, payload: str,
 
 
 def merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    """All parts as one table with a row for each ``a`` and ``b``; ``links`` are added up."""
+    """All parts as one table: ``links`` added up for each ``a``, and the fewest edges.
+
+    Every member is linked with the smallest id that edges connect it with, so
+    that comparisons of the same group in other runs give the same edges.
+    """
     rows = pd.concat([p for p in parts if len(p)], ignore_index=True)
+    is_edge = rows["b"].notna()
+    codes, ids = pd.factorize(np.concatenate([rows["a"][is_edge], rows["b"][is_edge]]), sort=True)
+    a, b = np.split(codes, 2)
+    root = np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root != root[root]).any():
+            root = root[root]
+    own = root != np.arange(len(ids))
+    edges = pd.DataFrame({"a": ids[own], "b": ids[root[own]]})
     if "links" not in rows:
-        return rows.drop_duplicates()
-    return rows.groupby(["a", "b"], dropna=False, sort=False, as_index=False)["links"].sum()
+        return edges
+    counts = rows[~is_edge].groupby("a", sort=False, as_index=False)["links"].sum().assign(b=None)
+    return pd.concat([counts[["a", "b", "links"]], edges.assign(links=0)], ignore_index=True)
 
 
 def roots(linked: np.ndarray) -> np.ndarray:
