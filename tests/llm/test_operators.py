@@ -203,6 +203,19 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert left[90] is None and left[91] == "" and left[92] == " \n "
 
 
+def test_repeated_passage_inside_paragraphs_and_over_short_lines(spark):
+    passage = ". ".join(prose(i, 12).capitalize() for i in range(20, 26)) + "."
+    short = "\n".join(prose(i, 14) for i in range(30, 34))
+    words = " ".join(random.Random(5).choices(["a", "so", "it", "we", "go", "is", "he"], k=80))
+    rows = [(i, f"{prose(i + 40, 30)}. {passage} {prose(i + 50, 30)}.", "s", "r") for i in range(3)]
+    rows += [(i, f"{prose(i + 40, 5)}\n{short}\n{prose(i + 50, 5)}", "s", "r") for i in range(3, 6)]
+    rows += [(i, f"{prose(i + 40, 5)}\n{words}\n{prose(i + 50, 5)}", "s", "r") for i in range(6, 9)]
+    left = {r.row.doc_id: r.text for r in lines.remove_repeated_chunks(documents(spark, rows)).collect()}
+    assert [left[i] for i in (0, 3, 6)] == [rows[i][1] for i in (0, 3, 6)]
+    assert left[2] == f"{prose(42, 30)}. {prose(52, 30)}."
+    assert left[5] == f"{prose(45, 5)}\n{prose(55, 5)}" and left[8] == f"{prose(48, 5)}\n{prose(58, 5)}"
+
+
 def vectors(spark, n, whole):
     rng = np.random.default_rng(3)
     x = np.rint(rng.normal(size=(n, 6)) * 4) if whole else rng.normal(size=(n, 12))

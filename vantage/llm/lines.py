@@ -1,9 +1,10 @@
-"""Line dedup: repeated passages found as content-defined chunks of lines.
+"""Line dedup: repeated passages found as runs of content-defined pieces.
 
-Lines are grouped into chunks whose borders depend on the lines themselves, so
-a passage is cut in the same places wherever it stands.  Chunks that occur more
-than once are compared by their text and removed, except for the first
-occurrence.  Everything runs as DataFrame expressions.
+Lines are cut into pieces of some words at places that depend on the nearby
+words alone, so a passage is cut in the same places wherever it stands, also
+inside a paragraph.  Some pieces in a row that occur more than once are
+candidates; candidates that touch form a run, and long runs are removed, except
+for the first occurrence.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,8 +16,18 @@ from pyspark.sql import functions as F
 
 from vantage.sources.tables import read_table
 
-LONG_LINE = 250
-SPREAD = 4
+# A passage of over 50 words has about this many between its outermost borders.
+LEAST_WORDS = 40
+# So many characters are a passage in any script, also in one without spaces.
+LEAST_CHARS = 250
+# Pieces of so many characters are compared alone, shorter ones with those after them.
+ALONE = 120
+TOGETHER = 4
+
+# Some of the letters; a border falls between two words where one ends and the next begins so.
+_LETTERS = "adegjmpstvyADEGJMPSTVYа-иА-Иα-ιא-טا-سक-ड"
+_BORDER = (r"(?<=[ \n。！？])(?:(?<=[\n。！？])(?=.)|(?<=[.!?] )(?=\S)"
+           rf"|(?=[{_LETTERS}])(?<=[{_LETTERS}] ))")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,82 +39,106 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def chunks_of(text: Column, long_line: int = LONG_LINE, spread: int = SPREAD) -> Column:
-    """The text as an array of chunks: structs of ``text`` and ``whole``.
+def pieces_of(text: Column) -> Column:
+    """The text as an array of pieces of five words on average, which give it back when joined.
 
-    A chunk ends after a line when a rolling hash over that line and the one
-    before it is a multiple of ``spread``.  A line of ``long_line`` or more
-    characters is a passage of its own, cut off on both sides.  A border thus
-    depends on three lines at most and survives shifts.  Chunks joined by
-    newlines give back the text; those that may be removed (several lines, or
-    one long line) are marked ``whole``.
+    A piece ends with its line, with a sentence, or between two words by the letters
+    that meet there.
     """
-    def ends(lines: Column) -> Column:
-        def ended(i: Column) -> Column:
-            line, after = F.get(lines, i - 1), F.get(lines, i)
-            rolled = F.pmod(F.xxhash64(F.get(lines, i - 2), line), F.lit(spread)) == 0
-            return (after.isNull() | rolled | (F.length(line) >= long_line)
-                    | (F.length(after) >= long_line))
+    return F.split(text, _BORDER, -1)
+
+
+def together(piece: Column) -> Column:
+    """How many pieces from this one on are compared as one."""
+    return F.when(F.length(piece) < ALONE, TOGETHER).otherwise(1)
+
+
+def keys_of(pieces: Column) -> Column:
+    """Two hashes of each piece with those after it; white space at the end is ignored."""
+    def key(piece: Column, k: Column) -> Column:
+        text = F.rtrim(joined(pieces, k, k + together(piece)), F.lit(" \n"))
+        return let(text, lambda t: F.struct(F.xxhash64(t).alias("hash"), F.hash(t).alias("check")))
+
+    return F.transform(pieces, key)
+
+
+def joined(pieces: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(pieces, start + 1, end - start), "")
+
+
+def long_runs(pieces: Column, found: Column) -> Column:
+    """Runs of repeated pieces that are long enough: structs of ``start`` and ``end`` (exclusive)."""
+    def runs(places: Column) -> Column:
+        starts = F.filter(places, lambda p, i: F.coalesce(F.get(places, i - 1) < p - 1, F.lit(True)))
+        stops = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1) > p + 1, F.lit(True)))
+        return F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+
+    def enough(text: Column) -> Column:
+        return (F.length(text) >= LEAST_CHARS) | (F.size(F.split(F.trim(text), r"\s+")) >= LEAST_WORDS)
 
-        return F.filter(F.sequence(F.lit(1), F.size(lines)), ended)
+    covered = F.flatten(F.transform(found, lambda k: F.sequence(
+        k, F.least(k + together(F.get(pieces, k)), F.size(pieces)) - 1)))
+    return F.filter(let(F.array_sort(F.array_distinct(covered)), runs),
+                    lambda run: let(joined(pieces, run["start"], run["end"]), enough))
 
-    def cut(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, k: Column) -> Column:
-            start = F.coalesce(F.get(ends, k - 1), F.lit(0))
-            return F.struct(
-                F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text"),
-                ((end - start > 1) | (F.length(F.get(lines, end - 1)) >= long_line)).alias("whole"))
 
-        return F.transform(ends, chunk)
+def without(pieces: Column, runs: Column) -> Column:
+    """The text without ``runs``; a line that loses its end still ends there."""
+    def before(run: Column, i: Column) -> Column:
+        start = F.coalesce(F.get(runs, i - 1)["end"], F.lit(0))
+        return let(joined(pieces, start, run["start"]), lambda kept: F.when(
+            (kept != "") & ~kept.endswith("\n") & joined(pieces, run["start"], run["end"]).contains("\n"),
+            F.concat(kept, F.lit("\n"))).otherwise(kept))
 
-    return let(F.split(text, "\n", -1), lambda lines: let(ends(lines), lambda e: cut(lines, e)))
+    last = F.element_at(runs, -1)["end"]
+    kept = F.array_join(F.transform(runs, before), "")
+    return F.when(last == F.size(pieces), F.rtrim(kept, F.lit(" \n"))).otherwise(
+        F.concat(kept, joined(pieces, last, F.size(pieces))))
 
 
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           long_line: int = LONG_LINE, spread: int = SPREAD) -> DataFrame:
-    """``docs`` with every repeated chunk of lines cut out but its first occurrence.
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with every repeated passage of over 50 words cut out but its first occurrence.
 
     The first occurrence is the one in the smallest id (NULL first), then the
-    foremost.  Chunks are found by a 64-bit hash and compared byte by byte in
-    the same aggregation; should different texts share a hash, they stay.
+    foremost.  Passages are compared by 96 bits of hashes.  One that starts or ends
+    inside a sentence may leave a few words there, so 40 words between borders, or
+    250 characters, are enough; what is shorter stays.
     Rows that repeat both id and text count as one document and stay alike.
     NULL and empty texts stay as they are.
 
     Returns ``row`` (the original row with all its columns, as a struct), ``text``
-    (what remains of it) and ``removed_chunks``.
+    (what remains of it) and ``removed_chunks``, the number of passages cut out.
     """
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col(f"row.`{text_col}`")
     keys = [F.col(f"row.`{id_col}`").alias("id"), F.xxhash64(text).alias("same")]
     found = (
         rows.where(text != "")
-        .select(*keys, F.posexplode(chunks_of(text, long_line, spread)).alias("place", "chunk"))
-        .where("chunk.whole")
-        .select(F.xxhash64("chunk.text").alias("hash"), F.struct("id", "same", "place").alias("at"),
-                F.col("chunk.text").alias("chunk"))
+        .select(*keys, F.posexplode(let(pieces_of(text), keys_of)).alias("place", "key"))
+        .select("key.hash", "key.check", F.struct("id", "same", "place").alias("at"))
     )
     repeated = (
-        found.groupBy("hash")
-        .agg(F.count("*").alias("times"), F.min("at").alias("first"),
-             F.min("chunk").alias("low"), F.max("chunk").alias("high"))
-        .where("times > 1 AND low = high").select("hash", "first")
+        found.groupBy("hash", "check").agg(F.count("*").alias("times"), F.min("at").alias("first"))
+        .where("times > 1").drop("times")
     )
     extra = (
-        found.select("hash", "at").join(repeated, "hash").where(~F.col("at").eqNullSafe(F.col("first")))
+        found.join(repeated, ["hash", "check"]).where(~F.col("at").eqNullSafe(F.col("first")))
         .groupBy(F.col("at.id").alias("of_id"), F.col("at.same").alias("of_text"))
-        .agg(F.collect_set("at.place").alias("gone"))
+        .agg(F.collect_set("at.place").alias("found"))
     )
     marked = rows.select("row", *keys).join(
         extra, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("same") == F.col("of_text")), "left")
 
-    def rest(chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col("gone"))
-        return F.array_join(F.transform(kept, lambda k: F.get(chunks, k)["text"]), "\n")
+    def rest(pieces: Column) -> Column:
+        return let(long_runs(pieces, F.col("found")), lambda runs: F.when(
+            F.size(runs) > 0, F.struct(without(pieces, runs).alias("text"), F.size(runs).alias("runs"))))
 
-    left = F.when(F.col("gone").isNull(), text).otherwise(
-        let(chunks_of(text, long_line, spread), rest))
-    return marked.select(
-        "row", left.alias("text"), F.coalesce(F.array_size("gone"), F.lit(0)).alias("removed_chunks"))
+    # Exploding one element keeps the optimizer from computing it again for each column.
+    left = marked.select("row", F.explode(F.array(F.when(
+        F.col("found").isNotNull(), let(pieces_of(text), rest)))).alias("left"))
+    return left.select(
+        "row", F.when(F.col("left").isNull(), text).otherwise(F.col("left.text")).alias("text"),
+        F.coalesce("left.runs", F.lit(0)).alias("removed_chunks"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
