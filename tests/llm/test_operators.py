@@ -193,6 +193,13 @@ def test_merged_edges_lead_to_the_smallest_id():
     assert got.links.sum() == 5 and len(got) == 5
 
 
+def test_main_text_finds_a_story_beside_article_cards():
+    story = [prose(i, 40) for i in range(4)]
+    cards = "".join(f"<article><a href=x>Card {i}</a></article>" for i in range(3))
+    html = f"<body>{cards}<div>{''.join(f'<p>{p}</p>' for p in story)}</div></body>"
+    assert pages.main_text(html) == "\n\n".join(story)
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark):
     passage = prose(1, 80)
     rows = [(i, f"own line {i}\n{passage}\nlast line {i}", "s", "r") for i in range(5)]

@@ -3,7 +3,8 @@
 Markup is stripped so that every block element becomes one line.  The text
 lengths of neighbouring lines are summed over a sliding window: the article
 begins where that sum surges and ends where it dives to nothing.  Lines that
-belong to page furniture by their element or class count as empty.
+belong to page furniture by their element or class count as empty.  Where most
+of the text stands in article elements, short lines count only there.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
            "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike",
            "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+_ARTICLE = {"article", "main"}
 # Elements, and words in class, id or role, that mark page furniture.
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "label"}
 _FURNITURE_NAMES = {
@@ -43,11 +45,10 @@ _FURNITURE_NAMES = {
 }
 
 
-def lines_of(html: str) -> list[tuple[str, int, bool]]:
-    """The page's lines: text, length that counts as content, and whether in an article.
+def lines_of(html: str) -> list[tuple[str, int, int, bool]]:
+    """The page's lines: text, its length, that of link text in it, and whether in an article.
 
-    Link text counts only inside an ``article`` or ``main`` element, furniture
-    never does (its length is -1).
+    The length of furniture is -1.
     """
     lines, parts, links, at = [], [], 0, 0
     # Open elements: name, whether furniture, whether inside an article.
@@ -59,8 +60,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             _, furniture, article = stack[-1]
-            size = -1 if furniture else len(text) - (0 if article else min(links, len(text)))
-            lines.append((text, size, article))
+            lines.append((text, -1 if furniture else len(text), min(links, len(text)), article))
         parts.clear()
         links = 0
 
@@ -83,7 +83,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
         if not closing and tag.group(3):
             for value in _NAMES.finditer(tag.group(3)):
                 marked |= set(re.split(r"[\s_-]+", (value[1] or value[2] or value[3] or "").lower()))
-        marked &= _FURNITURE_NAMES
+        marked = marked & _FURNITURE_NAMES
         if name in _INLINE and not marked and not (closing and stack[-1][0] == name):
             if name == "br":
                 parts.append(" ")
@@ -100,8 +100,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
                 stack.pop()
             _, furniture, article = stack[-1]
             own = name in _FURNITURE and not (name == "header" and article)
-            stack.append((name, furniture or own or bool(marked),
-                          article or name in ("article", "main")))
+            stack.append((name, furniture or own or bool(marked), article or name in _ARTICLE))
     parts.append(html[at:])
     end_line()
     return lines
@@ -112,21 +111,29 @@ def main_text(html: str | None) -> str:
 
     A window of lines surges when it holds ``SURGE`` characters of content; one
     that holds none is a dive.  What lies between is kept, furniture excepted.
-    A page that declares its article needs no threshold: only lines in it count
-    and any of them is a surge.
+    Link text is no content.  If articles hold most of the text, though, all of theirs
+    is, each character weighs as much as a surge, and other lines count only when
+    they are as long as one.
     """
     lines = lines_of(html) if html else []
-    declared = any(article and size > 0 for _, size, article in lines)
-    sizes = [max(0, size) if article or not declared else 0 for _, size, article in lines]
+    inner = sum(size for _, size, _, article in lines if article and size > 0)
+    outer = sum(size - linked for _, size, linked, article in lines if not article and size > 0)
+
+    def weight(size: int, linked: int, article: bool) -> int:
+        if inner > outer and article:
+            return max(0, size) * SURGE
+        return size - linked if size - linked >= (SURGE if inner > outer else 1) else 0
+
+    sizes = [weight(size, linked, article) for _, size, linked, article in lines]
     kept, inside = [], False
-    least = 1 if declared else min(SURGE, max(1, sum(sizes)))
-    for i, (text, size, article) in enumerate(lines):
+    least = min(SURGE, max(1, sum(sizes)))
+    for i, (text, size, *_) in enumerate(lines):
         block = sum(sizes[i:i + WINDOW])
         if not inside:
             inside = block >= least and sizes[i] > 0
         elif block == 0:
             inside = False
-        if inside and size >= 0 and (article or not declared):
+        if inside and size >= 0:
             kept.append(text)
     return "\n\n".join(kept)
 
