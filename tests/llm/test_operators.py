@@ -200,6 +200,14 @@ def test_main_text_finds_a_story_beside_article_cards():
     assert pages.main_text(html) == "\n\n".join(story)
 
 
+def test_main_text_ignores_furniture_names_around_the_article():
+    article = "<article class='has-sidebar'><p>One line.</p><p>Another.</p></article>"
+    html = (f"<html class='no-menu'><body class='no-sidebar'><div class='header-fixed'>{article}"
+            "<div class='sidebar'>More</div></div></body></html>")
+    assert pages.main_text(html) == "One line.\n\nAnother."
+    assert pages.main_text(f"<div class='has-sidebar'><p>{prose(1)}</p></div>") == prose(1)
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark):
     passage = prose(1, 80)
     rows = [(i, f"own line {i}\n{passage}\nlast line {i}", "s", "r") for i in range(5)]

@@ -10,6 +10,7 @@ of the text stands in article elements, short lines count only there.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -48,19 +49,23 @@ _FURNITURE_NAMES = {
 def lines_of(html: str) -> list[tuple[str, int, int, bool]]:
     """The page's lines: text, its length, that of link text in it, and whether in an article.
 
-    The length of furniture is -1.
+    The length of furniture is -1.  A class, id or role does not make furniture of an
+    element around the page's longest article or, without articles, around most of
+    its text.
     """
     lines, parts, links, at = [], [], 0, 0
-    # Open elements: name, whether furniture, whether inside an article.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: name, whether furniture by element, the places of elements around
+    # that are furniture by name, and the place of the outermost article.
+    stack: list[tuple[str, bool, frozenset[int], int]] = [("", False, frozenset(), 0)]
+    around: dict[int, frozenset[int]] = {}
     linked = False
 
     def end_line() -> None:
         nonlocal links
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, furniture, article = stack[-1]
-            lines.append((text, -1 if furniture else len(text), min(links, len(text)), article))
+            _, furniture, named, article = stack[-1]
+            lines.append((text, -1 if furniture else len(text), min(links, len(text)), named, article))
         parts.clear()
         links = 0
 
@@ -83,7 +88,7 @@ def lines_of(html: str) -> list[tuple[str, int, int, bool]]:
         if not closing and tag.group(3):
             for value in _NAMES.finditer(tag.group(3)):
                 marked |= set(re.split(r"[\s_-]+", (value[1] or value[2] or value[3] or "").lower()))
-        marked = marked & _FURNITURE_NAMES
+        marked = marked & _FURNITURE_NAMES if name not in _ARTICLE | {"html", "body"} else set()
         if name in _INLINE and not marked and not (closing and stack[-1][0] == name):
             if name == "br":
                 parts.append(" ")
@@ -98,12 +103,25 @@ def lines_of(html: str) -> list[tuple[str, int, int, bool]]:
             if stack[-1][0] in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and (
                     stack[-1][0] == name):
                 stack.pop()
-            _, furniture, article = stack[-1]
+            _, furniture, named, article = stack[-1]
             own = name in _FURNITURE and not (name == "header" and article)
-            stack.append((name, furniture or own or bool(marked), article or name in _ARTICLE))
+            if name in _ARTICLE and not article:
+                article = at
+                around[at] = named
+            stack.append((name, furniture or own, named | {at} if marked else named, article))
     parts.append(html[at:])
     end_line()
-    return lines
+    held: Counter[int] = Counter()
+    for _, size, _, named, article in lines:
+        for place in [article] if around else named:
+            held[place] += max(0, size)
+    if around:
+        spared = around[max(around, key=lambda place: held[place])]
+    else:
+        half = sum(max(0, size) for _, size, *_ in lines) / 2
+        spared = {place for place, size in held.items() if size > half}
+    return [(text, -1 if named - spared else size, linked, article > 0)
+            for text, size, linked, named, article in lines]
 
 
 def main_text(html: str | None) -> str:
