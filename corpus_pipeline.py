@@ -14,14 +14,12 @@ from vantage.llm.lines import remove_repeated_chunks
 from vantage.llm.mixing import choose_copies, sized
 from vantage.llm.packing import pack
 from vantage.llm.similar import similar_groups
-from vantage.llm.toxicity import score_texts, trained_network
+from vantage.llm.toxicity import TOXIC, score_texts, trained_network
 from vantage.sources.tables import persisted, read_table
 
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which some window is more likely toxic than not."""
+    """Drop documents in which some window is called toxic."""
     scored = score_texts(docs.select(F.struct("*").alias("row"), "text"),
                          trained_network(spark, data_dir), keep_text=False)
     return scored.where(F.col("score") < TOXIC).select("row.*")

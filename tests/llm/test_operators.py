@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from vantage.llm import (exact_search, graph_search, lines, mixing, packing, pages, quality, similar,
                          token_files, toxicity)
 from vantage.llm.encoding import WordEncoder, vocabulary
@@ -75,6 +76,14 @@ def test_toxicity_finds_one_bad_word_in_a_long_text(spark):
     assert scored[90] == scored[91] < 0.3
 
 
+def test_corpus_drops_every_text_called_toxic(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "trained_network", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "score_texts", lambda docs, net, keep_text: docs.withColumn(
+        "score", F.col("row.doc_id") / 10))
+    docs = documents(spark, [(i, "text", "s", "r") for i in range(10)])
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_main_text_keeps_the_article_only():
     html = ("<html><head><title>T &amp; U</title><script>var a='</p>';</script></head><body><header>Top</header>"
             "<nav><ul><li><a href=x>Home</a></li></ul></nav><div class='cookie-notice'>We use cookies.</div>"

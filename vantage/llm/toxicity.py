@@ -24,6 +24,8 @@ from vantage.llm.encoding import Numbers
 from vantage.llm.labels import in_fold, training_rows
 from vantage.sources.tables import read_table
 
+# Texts are called toxic from this score on.
+TOXIC = 0.3
 WINDOW, STEP = 32, 26
 WORD_SLOTS, TRIGRAM_SLOTS = 1 << 14, 1 << 13
 WORD_DIM, CHAR_DIM, HIDDEN = 8, 16, 8
@@ -354,13 +356,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_rows: int = 8000) ->
     """Score every document for toxicity with a network fitted on ``labels.toxic``.
 
     One row per document: ``doc_id``, ``held_out`` (never trains), ``score`` in
-    0..1, ``predicted`` (1 from 0.3).  Repeated documents give repeated rows.
+    0..1, ``predicted`` (1 from ``TOXIC``).  Repeated documents give repeated rows.
     """
     net = trained_network(spark, data_dir, max_rows)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return (
         score_texts(docs, net)
         .withColumn("held_out", in_fold(F.col("doc_id"), 4, 2))
-        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+        .withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
         .select("doc_id", "held_out", "score", "predicted")
     )
