@@ -54,10 +54,11 @@ def together(piece: Column) -> Column:
 
 
 def keys_of(pieces: Column) -> Column:
-    """Two hashes of each piece with those after it; white space at the end is ignored."""
+    """A hash of each piece with those after it; white space at the end is ignored."""
     def key(piece: Column, k: Column) -> Column:
-        text = F.rtrim(joined(pieces, k, k + together(piece)), F.lit(" \n"))
-        return let(text, lambda t: F.struct(F.xxhash64(t).alias("hash"), F.hash(t).alias("check")))
+        after = [F.get(pieces, k + i) for i in range(1, TOGETHER)]
+        return F.when(F.length(piece) < ALONE, F.xxhash64(piece, *after[:-1], F.rtrim(after[-1], F.lit(" \n")))
+                      ).otherwise(F.xxhash64(F.rtrim(piece, F.lit(" \n"))))
 
     return F.transform(pieces, key)
 
@@ -100,7 +101,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with every repeated passage of over 50 words cut out but its first occurrence.
 
     The first occurrence is the one in the smallest id (NULL first), then the
-    foremost.  Passages are compared by 96 bits of hashes.  One that starts or ends
+    foremost.  Passages are compared by 64-bit hashes, several for each.  One that starts or ends
     inside a sentence may leave a few words there, so 40 words between borders, or
     250 characters, are enough; what is shorter stays.
     Rows that repeat both id and text count as one document and stay alike.
@@ -111,20 +112,18 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col(f"row.`{text_col}`")
-    keys = [F.col(f"row.`{id_col}`").alias("id"), F.xxhash64(text).alias("same")]
-    found = (
-        rows.where(text != "")
-        .select(*keys, F.posexplode(let(pieces_of(text), keys_of)).alias("place", "key"))
-        .select("key.hash", "key.check", F.struct("id", "same", "place").alias("at"))
-    )
+    keys = [F.col(f"row.`{id_col}`").alias("id"), F.hash(text).alias("same")]
+    found = rows.where(text != "").select(
+        *keys, F.posexplode(let(pieces_of(text), keys_of)).alias("place", "hash"))
+    at = F.struct("id", "same", "place")
     repeated = (
-        found.groupBy("hash", "check").agg(F.count("*").alias("times"), F.min("at").alias("first"))
+        found.groupBy("hash").agg(F.count("*").alias("times"), F.min(at).alias("first"))
         .where("times > 1").drop("times")
     )
     extra = (
-        found.join(repeated, ["hash", "check"]).where(~F.col("at").eqNullSafe(F.col("first")))
-        .groupBy(F.col("at.id").alias("of_id"), F.col("at.same").alias("of_text"))
-        .agg(F.collect_set("at.place").alias("found"))
+        found.join(repeated, "hash").where(~at.eqNullSafe(F.col("first")))
+        .groupBy(F.col("id").alias("of_id"), F.col("same").alias("of_text"))
+        .agg(F.collect_set("place").alias("found"))
     )
     marked = rows.select("row", *keys).join(
         extra, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("same") == F.col("of_text")), "left")
