@@ -18,8 +18,8 @@ def test_wordcount_commands(spark, tmp_dir):
         assert cli.main([job, *extra, src, path]) == 0
         out[job] = sorted(r.value for r in spark.read.text(path).collect())
     assert out["wordcount"] == ["('Cold', 1)", "('Water', 1)", "('Water’', 1)", "('‘Quiet', 1)"]
-    assert out["wordcount-normalized"] == ["bye\t1", "world\t1", "world’\t1", "‘hello\t1"]
-    assert out["wordcount-filtered"] == ["bye\t1", "hello\t1", "world\t2"]
+    assert out["wordcount-normalized"] == ["cold\t1", "water\t1", "water’\t1", "‘quiet\t1"]
+    assert out["wordcount-filtered"] == ["cold\t1", "quiet\t1", "water\t2"]
 
 
 def test_tree_command_without_key(spark, sf01, tmp_dir):

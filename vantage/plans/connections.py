@@ -441,7 +441,7 @@ def tree_debug_text(spark: SparkSession, data_dir: str, seed: int = TREE_SEED) -
 # -------------------------------------------------------------- experiments
 
 
-def tree_runs(df: DataFrame, num_runs: int = 10, base_seed: int = 221, parallelism: int | None = None,
+def tree_runs(df: DataFrame, num_runs: int = 10, base_seed: int = 221, parallelism: int = 1,
               keep_models: bool = False):
     """Ten seeded hold-out runs of the depth-5 tree on raw class names.
 
@@ -508,7 +508,7 @@ def tree_holdout_categorical(spark: SparkSession, data_dir: str, num_runs: int =
 
 
 def regression_runs(df: DataFrame, estimator_factory, num_runs: int = 10, base_seed: int = 1,
-                    parallelism: int | None = None, extra=None):
+                    parallelism: int = 1, extra=None):
     """Seeded runs of a one-hot regression pipeline; invalid rows are skipped by the assembler."""
     return run_holdout(df, lambda train: fit_regression_pipeline(train, estimator_factory()),
                        num_runs=num_runs, base_seed=base_seed, parallelism=parallelism, extra=extra)
