@@ -196,7 +196,7 @@ def without(text: Column, passages: Column) -> Column:
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated passage of over 50 words cut out but its first occurrence.
 
-    The first occurrence is the one in the smallest id (NULL first), then the
+    The first occurrence is the one in the smallest id (NULL counts as 0), then the
     foremost.  Text is removed only where it equals earlier text.  A passage is
     found if it holds some six whole clauses or wrapped lines, which 50 words do.
     Rows that repeat both id and text count as one document and stay alike.
@@ -207,8 +207,12 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     # The row is held in an array, so that both joins below read the same columns
     # and share one shuffle of the texts.
-    rows = docs.select(F.array(F.struct("*")).alias("held"), F.col(f"`{id_col}`").alias("id"),
-                       F.coalesce(F.hash(F.col(f"`{text_col}`")), F.lit(0)).alias("same"))
+    # A document is known by id and text; its keys are never NULL, so that grouping and
+    # joining by them take one shuffle.
+    own_id = F.col(f"`{id_col}`")
+    rows = docs.select(F.array(F.struct("*")).alias("held"),
+                       F.coalesce(own_id, F.lit(0).cast(docs.select(own_id).schema[0].dataType)).alias("id"),
+                       F.hash(own_id.isNull(), F.col(f"`{text_col}`")).alias("same"))
     text = F.get(F.transform("held", lambda row: row[text_col]), F.lit(0))
 
     begun = persisted(
@@ -224,7 +228,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # another one are compared with it together.
     shift = F.col("line") - F.col("first.line")
     pairs = persisted(
-        begun.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
+        begun.join(repeated, "hash").where(place != F.col("first"))
         .groupBy("id", "same", F.col("first.id").alias("of_id"), F.col("first.same").alias("of_same"),
                  shift.alias("shift"))
         .agg(F.min("first.line").alias("low"), F.max(F.col("first.line") + F.col("first.span")).alias("high"))
@@ -233,23 +237,18 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 (F.col("high") + REACH + ROLL).alias("to")), "repeated-chunks")
 
     source = ["of_id", "of_same", "from", "to"]
-    asked = pairs.groupBy("of_id", "of_same").agg(F.collect_set(F.struct("from", "to")).alias("parts"))
+    asked = pairs.groupBy(*source[:2]).agg(F.collect_set(F.struct("from", "to")).alias("parts"))
     parts = let(lines_of(text), lambda lines: F.transform("parts", lambda p: F.struct(
         p["from"].alias("from"), p["to"].alias("to"),
         F.slice(lines, p["from"] + 1, p["to"] - p["from"]).alias("lines"))))
     earlier = (
-        rows.join(asked, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("same") == F.col("of_same")))
+        rows.withColumnsRenamed({"id": "of_id", "same": "of_same"}).join(asked, source[:2])
         .select("of_id", "of_same", F.explode(parts).alias("part"))
         .select("of_id", "of_same", "part.*").groupBy(*source).agg(F.first("lines").alias("lines"))
     )
-    p, e = pairs.alias("p"), earlier.alias("e")
-    same_part = [F.col(f"p.{c}").eqNullSafe(F.col(f"e.{c}")) for c in source]
-    compared = (
-        p.join(e, same_part).select(F.col("p.id").alias("in_id"), F.col("p.same").alias("in_same"),
-                                    F.struct((F.col("p.from") + F.col("shift")).alias("at"), "lines").alias("part"))
-        .groupBy("in_id", "in_same").agg(F.collect_list("part").alias("parts"))
-    )
-    marked = rows.join(compared, F.col("id").eqNullSafe(F.col("in_id")) & (F.col("same") == F.col("in_same")), "left")
+    part = F.struct((F.col("from") + F.col("shift")).alias("at"), "lines")
+    compared = pairs.join(earlier, source).groupBy("id", "same").agg(F.collect_list(part).alias("parts"))
+    marked = rows.join(compared, ["id", "same"], "left")
 
     def passages(whole: Column) -> Column:
         found = let(lines_of(whole), lambda lines: in_characters(lines, merged(F.flatten(F.transform(
