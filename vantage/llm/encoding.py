@@ -29,13 +29,14 @@ class WordEncoder:
     are those of its words, one after the other.  ``spaces_matter`` tells
     whether a word's leading space is part of it (byte-level vocabularies) or
     white space is dropped.  Where spaces stand in runs, a byte-level text is
-    encoded as a whole, since runs are cut in another way.
+    encoded as a whole, since runs are cut in another way.  ``room`` is how many bytes
+    the remembered words may take before all are forgotten.
     """
 
-    def __init__(self, path: str, spaces_matter: bool, most_words: int = 800_000):
+    def __init__(self, path: str, spaces_matter: bool, room: int = 100_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.spaces_matter, self.most_words = spaces_matter, most_words
+        self.spaces_matter, self.room = spaces_matter, room
         # The id of a lone mark, which parts words that are encoded together.
         self.mark_id = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids[-1]
         self.clear()
@@ -45,7 +46,7 @@ class WordEncoder:
         self.pool = np.zeros(1 << 16, np.uint32)
         self.first = np.zeros(1 << 14, np.int64)
         self.size = np.zeros(1 << 14, np.int64)
-        self.used = 0
+        self.used = self.held = 0
 
     def words(self, text: str | None) -> list[str]:
         if not text:
@@ -59,7 +60,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and how many belong to each text."""
-        if len(self.numbers) > self.most_words:
+        if self.held > self.room:
             self.clear()
         split = [self.words(t) for t in texts]
         known = len(self.numbers)
@@ -79,6 +80,8 @@ class WordEncoder:
 
         Words that hold the mark or would touch the one before stand alone.
         """
+        # A dictionary entry takes some 110 bytes beside the characters.
+        self.held += sum(map(len, fresh)) + 110 * len(fresh)
         alone = np.fromiter((MARK in w or self.spaces_matter and w[0] != " " for w in fresh),
                             bool, len(fresh))
         joined = [w for w, a in zip(fresh, alone) if not a]
@@ -120,9 +123,9 @@ def _grown(array: np.ndarray, need: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, spaces_matter: bool) -> WordEncoder:
+def encoder(path: str, spaces_matter: bool, room: int = 100_000_000) -> WordEncoder:
     """The process's encoder for a vocabulary file; tasks in one worker share it."""
-    return WordEncoder(path, spaces_matter)
+    return WordEncoder(path, spaces_matter, room)
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:

@@ -103,7 +103,7 @@ def pack(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int = 102
     upper bits.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary_file, True).encode
+        encode = encoder(vocabulary_file, True, room=200_000_000).encode
         base, made = TaskContext.get().partitionId() << 33, 0
         waiting: list[tuple] = []
 

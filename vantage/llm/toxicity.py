@@ -207,8 +207,9 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
     round judges by telling word starts, later ones by the network so far.
     With one class only, the network stays constant at that class.
     """
-    net = GatedReader.new()
-    split = [words_of(t) for t in texts]
+    net, once = GatedReader.new(), {}
+    # Texts share the strings of their words, which takes a small part of the memory.
+    split = [[once.setdefault(w, w) for w in words_of(t)] for t in texts]
     positive = (labels.sum() + 0.5) / (len(labels) + 1.0)
     net.p["bias"][0] = np.log(positive / (1 - positive))
     if len(set(labels.tolist())) < 2:
@@ -224,7 +225,9 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, epochs: int = 3,
     scale, steps = {"word": 0.0, "char": 0.0}, 0
     for turn in range(rounds):
         picked, marks = [], []
-        found = None if turn == 0 else window_scores(net, split)
+        found, table = None, GateTable(net)
+        if turn:
+            found = [w for k in range(0, len(split), 256) for w in window_scores(net, split[k:k + 256], table)]
         for i, words in enumerate(split):
             if not words:
                 continue
