@@ -2,13 +2,14 @@
 
 A text is a sequence of words, each closed by a space, and one end.  Each byte is
 taken apart into eight binary decisions, and each decision is predicted from the
-bytes before it in its word, and the space before that: by the counts after the
-last byte, the last two, and so on.  Every such context has a Krichevsky-Trofimov
+bytes before it in its word, the space before that, and the last accented or foreign
+letter of the text so far, which tells much about its language: by the counts after
+the last byte, the last two, and so on.  Every such context has a Krichevsky-Trofimov
 estimate.  Context-tree weighting mixes them, giving each depth the weight with
 which it explained the training words.
 
-A word's probability depends on the word alone, so each distinct word is scored
-once.  Contexts are dealt over tasks by their last two bytes; the counts of one
+A word's probability depends on that letter and the word alone, so each distinct
+pair is scored once.  Contexts are dealt over tasks by their last two bytes; the counts of one
 group are bounded by the alphabet, not by the corpus.
 """
 
@@ -19,26 +20,46 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vantage.llm.labels import in_fold
 from vantage.sources.tables import persisted, read_table
 
-DEPTH = 6
+# The last six bytes are contexts of depth 1 to 6; the seventh adds a seven-bit mark of all
+# earlier bytes of the word.
+DEPTH = 7
 # The end of a text: no word holds this byte, since it is white space.
 END = b"\n"
+# Contexts are dealt over so many groups by their last two bytes.
+GROUPS = 256
+# So many words next to each other in order, which share most of their beginnings, are scored together.
+BLOCK = 1 << 14
 # So many of the most frequent words are known to every task; the rest are joined.
-FREQUENT = 100_000
+FREQUENT = 200_000
 
 
 def tokens_of(text: str | None) -> list[bytes]:
-    """Words with A-Z lower-cased, parted at ASCII white space, and the end."""
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+    """Words with A-Z lower-cased, parted at ASCII white space, and the end.
+
+    Each follows a space and, before that, a byte of the last letter beyond ASCII in
+    the words before (zero if there is none).
+    """
+    words = [*(text or "").encode("utf-8", "replace").lower().split(), END]
+    if not text or text.isascii():
+        return [b"\0 " + w for w in words]
+    out, before = [], b"\0 "
+    for word in words:
+        out.append(before + word)
+        if not word.isascii():
+            letter = next(c for c in reversed(word.decode("utf-8")) if c > "\x7f").encode()
+            # Latin letters are told apart, others only by their script.
+            before = (letter[1:2] if letter[0] == 0xC3 else letter[:1]) + b" "
+    return out
 
 
 def word_counts(docs: DataFrame, held: int = 400_000) -> DataFrame:
-    """Every distinct token of ``docs`` (``text``, ``train``) with its count ``c`` in training texts."""
+    """Every distinct token (``word``) of ``docs`` (``text``, ``train``) with its count ``c`` in training texts."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: Counter = Counter()
         other: set = set()
@@ -64,21 +85,30 @@ def word_counts(docs: DataFrame, held: int = 400_000) -> DataFrame:
 # ------------------------------------------------------------------ contexts
 
 
-def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def of_depth(key: np.ndarray, depth: int) -> np.ndarray:
+    """The context of a key: its last ``depth`` bytes, or all before the byte itself."""
+    return key >> 8 if depth == DEPTH else key >> 15 + 8 * (DEPTH - 1 - depth)
+
+
+def contexts(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """One number for each byte of each word and its closing space, and how many each word has.
 
-    The number holds the six bytes before it, the last one uppermost, then the byte
-    itself.  Before the space that precedes the word it holds zeros.
+    The number holds the six bytes before it, the last one uppermost, a mark of those
+    before them, and the byte itself.  Before the token it holds zeros.
     """
-    flat = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(sizes) - sizes
-    place = np.arange(len(flat) - 1) - np.repeat(starts, sizes)
-    key, padded = flat[1:].copy(), np.append(np.zeros(DEPTH - 1, np.int64), flat)
-    for back in range(1, DEPTH + 1):
-        before = padded[DEPTH - back:DEPTH - back + len(key)]
-        key |= np.where(place >= back - 1, before, 0) << 8 * (DEPTH + 1 - back)
-    return key, sizes
+    flat = np.frombuffer(b" ".join(tokens) + b" ", np.uint8).astype(np.int64)
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
+    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at, recent = np.arange(len(flat)), DEPTH - 1
+    place, padded, key = at - starts, np.append(np.zeros(recent, np.int64), flat), flat.copy()
+    for back in range(1, recent + 1):
+        before = padded[recent - back:recent - back + len(flat)]
+        key |= np.where(place >= back, before, 0) << 15 + 8 * (recent - back)
+    # Earlier bytes are added up, each times a number that depends on its place.
+    sums = np.append(0, np.cumsum(flat * ((place + 1) * 0x9E3779B1 & 0xFFFFFF)))
+    earlier = sums[np.maximum(at - recent, starts)] - sums[starts]
+    key |= np.where(place > recent, earlier * 0x9E3779B97F4A7C1 >> 40 & 127, 0) << 8
+    return key[place > 1], sizes - 2
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -97,8 +127,7 @@ class Level:
     """All contexts of one depth: counts of each decision, and where each key finds its own."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int):
-        shift = 8 * (DEPTH - depth)
-        rows, own = np.unique((keys >> 8 + shift) << 8 | keys & 255, return_inverse=True)
+        rows, own = np.unique(of_depth(keys, depth) << 8 | keys & 255, return_inverse=True)
         counts = np.bincount(own, counts, len(rows))
         self.nodes, self.at, self.zeros, self.ones = [], [], [], []
         for bit in range(8):
@@ -135,7 +164,8 @@ def mixed(keys: np.ndarray, counts: np.ndarray, top: int) -> tuple[np.ndarray, l
         for bit in range(8):
             if deeper is not None:
                 node = deeper.nodes[bit]
-                parent = np.searchsorted(level.nodes[bit], (node >> 16) << 8 | node & 255)
+                shorter = node >> 8 + (7 if depth == DEPTH - 1 else 8)
+                parent = np.searchsorted(level.nodes[bit], shorter << 8 | node & 255)
                 below[bit] = np.bincount(parent, below[bit], len(level.nodes[bit]))
             below[bit], share, one = weigh(level, bit, below[bit])
             at = level.at[bit]
@@ -163,7 +193,8 @@ def context_scores(words: DataFrame) -> DataFrame:
                              "upper": [*[None] * len(keys), upper.tobytes()]})
 
     counted = words.mapInPandas(count, "key long, c double").groupBy("key").agg(F.sum("c").alias("c"))
-    deep = persisted(counted.groupBy(F.shiftright("key", 8 * (DEPTH - 1)).alias("last")).applyInPandas(
+    deep = persisted(counted.groupBy(
+        F.pmod(F.hash(F.shiftright("key", 15 + 8 * (DEPTH - 3))), F.lit(GROUPS)).alias("group")).applyInPandas(
         group, "key long, chance binary, upper binary"), "contexts")
     # At most one row for each pair of bytes, with at most 255 nodes.
     upper = [np.frombuffer(r.upper).reshape(4, -1) for r in deep.where("key < 0").select("upper").collect()]
@@ -181,7 +212,7 @@ def context_scores(words: DataFrame) -> DataFrame:
             for bit in range(8):
                 one, p = keys >> 7 - bit & 1, chance[:, bit]
                 for depth in (1, 0):
-                    context = keys >> 8 * DEPTH if depth else 0
+                    context = of_depth(keys, 1) if depth else 0
                     share, guess = roots[depth][:, context << 8 | 1 << bit | (keys & 255) >> 8 - bit]
                     p = share * np.where(one == 1, guess, 1 - guess) + (1 - share) * p
                 logp += np.log(p)
@@ -205,18 +236,33 @@ def upper_depths(nodes: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def word_scores(words: DataFrame) -> DataFrame:
-    """``words`` (``word``, ``c``) with ``logp``, the base-10 log probability of each word."""
+    """``words`` (``word`` as ``tokens_of`` has it, ``c``) with ``logp``, the log10 probability of each."""
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, sizes = contexts(batch["word"].tolist())
-            yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), sizes), "key": keys})
+            for block, rows in batch.groupby("block"):
+                yield pd.DataFrame({"key": np.unique(contexts(rows["word"].tolist())[0])}).assign(block=block)
 
-    named = persisted(words.withColumn("id", F.monotonically_increasing_id()), "numbered-words")
-    sums = (
-        named.select("id", "word").mapInPandas(spell, "id long, key long")
-        .join(context_scores(named), "key").groupBy("id").agg((F.sum("logp") / np.log(10)).alias("logp"))
-    )
-    return named.join(sums, "id").select("word", "c", "logp")
+    def add(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        keys, sizes = contexts(rows["word"].tolist())
+        known = known.sort_values("key")
+        logp = known["logp"].to_numpy()[np.searchsorted(known["key"].to_numpy(), keys)]
+        return rows[["word", "c"]].assign(logp=np.add.reduceat(logp, np.cumsum(sizes) - sizes) / np.log(10))
+
+    ordered = persisted(words.repartitionByRange("word").sortWithinPartitions("word").withColumn(
+        "block", F.floor(F.monotonically_increasing_id() / BLOCK)), "ordered-words")
+    keys = ordered.select("block", "word").mapInPandas(spell, "key long, block long")
+    known = keys.join(context_scores(ordered), "key")
+    return ordered.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+        add, "word binary, c long, logp double")
+
+
+def with_totals(words: DataFrame) -> DataFrame:
+    """``words`` with ``c`` added up over the letters that stand before the same word."""
+    plain = F.expr("substring(word, 3)")
+    totals = words.groupBy(plain.alias("plain")).agg(F.sum("c").alias("total"))
+    return words.withColumn("plain", plain).join(totals, "plain").select(
+        "word", F.col("total").alias("c"), "logp",
+        (F.row_number().over(Window.partitionBy("plain").orderBy("word")) == 1).alias("first"))
 
 
 # --------------------------------------------------------------------- texts
@@ -233,8 +279,8 @@ def score_texts(docs: DataFrame, train, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"))
-    words = persisted(word_scores(persisted(word_counts(rows), "words")), "word-scores")
-    total = words.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("kinds")).first()
+    words = persisted(with_totals(word_scores(persisted(word_counts(rows), "words"))), "word-scores")
+    total = words.where("first").agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("kinds")).first()
     n, kinds = total.n or 0, total.kinds
     frequent = words.orderBy(F.desc("c"), "word").limit(FREQUENT).toPandas()
     numbers = docs.sparkSession.sparkContext.broadcast(
