@@ -4,7 +4,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("connections", "code_book", "text_lines", "count_lines", "skip_patterns", "documents",
-          "libsvm_lines")
+          "libsvm_lines", "later_connections")
 
 
 def _norm(v):

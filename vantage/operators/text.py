@@ -191,3 +191,18 @@ def pattern_removal_effect(
     return names.join(counts, F.col("list_name").eqNullSafe(F.col("of")), "left").select(
         "list_name", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
         F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
+
+
+def keywords(counts: DataFrame, by: str, groups: int, k: int = 10) -> DataFrame:
+    """The ``k`` words with the highest weight in each group of ``by``.
+
+    ``counts`` has ``by``, ``word`` and ``count``, one row per group and word.  A word
+    weighs its count times the logarithm of the ``groups`` over those that hold it,
+    rounded to six decimals; ties go to the first word.  A word of every group weighs 0.
+    """
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+    weighed = counts.join(held, "word").withColumn(
+        "weight", F.round(F.col("count") * F.log(F.lit(float(groups)) / F.col("held")), 6))
+    order = Window.partitionBy(by).orderBy(F.desc("weight"), "word")
+    return weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        by, "rank", "word", "count", "weight")

@@ -50,6 +50,11 @@ def binarize_attack_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return _connections(spark, data_dir).select("conn_id", "attack", binary_label("attack").alias("label"))
 
 
+def connection_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records are loaded, repeated deliveries and bad rows included?"""
+    return profile.row_count(_connections(spark, data_dir))
+
+
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per binary label."""
     df = _connections(spark, data_dir).select(binary_label("attack").alias("label"))
@@ -425,6 +430,13 @@ def tree_predictions(spark: SparkSession, data_dir: str, seed: int = TREE_SEED)
     return scored.select("conn_id", "split", "label", "prediction", "probability")
 
 
+def tree_first_predictions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """conn_id, label and prediction of the first ``n`` test rows of the tree experiment's first run."""
+    df, model = _tree_model(spark, data_dir)
+    test = model.transform(df.where(~in_train(TREE_SEED, "conn_id")))
+    return metrics.preview_predictions(test, "conn_id", n)
+
+
 def tree_nodes(spark: SparkSession, data_dir: str, seed: int = TREE_SEED) -> DataFrame:
     """The fitted tree as a node table with feature and class names."""
     _, model = _tree_model(spark, data_dir, seed)
@@ -599,6 +611,8 @@ BINARY_LABEL_SQL = f"SELECT conn_id, attack, {_LABEL_SQL} AS label FROM connecti
 
 LABEL_COUNTS_SQL = f"SELECT {_LABEL_SQL} AS label, count(*) AS count FROM connections GROUP BY 1"
 
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM connections"
+
 CLASS_LABEL_COUNTS_SQL = f"""
 SELECT attack AS class_label, {_LABEL_SQL} AS label, count(*) AS count
 FROM connections GROUP BY 1, 2 ORDER BY class_label NULLS FIRST LIMIT 100

@@ -132,6 +132,16 @@ def word_count_filtered(spark: SparkSession, data_dir: str, list_name: str = DEF
     return written
 
 
+def word_count_missing_patterns(spark: SparkSession, data_dir: str, list_name: str = "no such list") -> DataFrame:
+    """The configurable count for callers that would rather go on without their pattern list.
+
+    If the list does not exist, a warning names it and no pattern is removed;
+    otherwise this is the filtered count.
+    """
+    patterns = pattern_list(read_table(spark, data_dir, "skip_patterns"), list_name, missing_ok=True)
+    return ops.word_count_filtered(_lines(spark, data_dir), patterns)
+
+
 def input_word_total(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
                      case_sensitive: bool = False) -> DataFrame:
     """list_name and the number of tokens the filtered count emits."""
@@ -145,6 +155,12 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_counts_by(_lines(spark, data_dir), "path")
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """path, rank, word, count, weight: the ``k`` words that set each file apart from the others."""
+    files = _lines(spark, data_dir).select("path").distinct().count()
+    return ops.keywords(word_counts_per_file(spark, data_dir), "path", files, k)
+
+
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """rank, word, count of the k most frequent normalized words."""
     return ops.top_words(ops.word_count_normalized(_lines(spark, data_dir)), k)
@@ -259,6 +275,15 @@ FROM (SELECT path, unnest(regexp_split_to_array({_LOWER.format(x='line')}, '{_WS
 WHERE word <> '' GROUP BY path, word
 """
 
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNTS_PER_PATH_SQL}),
+     d AS (SELECT word, count(*) AS held FROM c GROUP BY word),
+     f AS (SELECT count(DISTINCT path) AS files FROM text_lines),
+     w AS (SELECT path, word, count, round(count * ln(files / held), 6) AS weight FROM c JOIN d USING (word), f)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY weight DESC, word)::INTEGER AS rank, word, count, weight
+FROM w QUALIFY rank <= 10
+"""
+
 TOP_100_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank, word, count
 FROM ({NORMALIZED_WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 100

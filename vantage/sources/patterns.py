@@ -7,6 +7,7 @@ the text plan as literals (one ``regexp_replace`` per pattern).
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,12 +51,14 @@ def pattern_list(rows: DataFrame, list_name: str | None, missing_ok: bool = Fals
 
     ``rows`` are raw pattern rows (``list_name``, ``line_no``, ``pattern``).  A
     list that holds nothing but blanks is empty; one without any row raises
-    ``KeyError``, or counts as empty with ``missing_ok``.
+    ``KeyError``, or with ``missing_ok`` counts as empty after a warning.
     """
     own = rows.where(F.col("list_name") == list_name)
     found = clean_pattern_rows(own).orderBy("position").select("pattern").collect()
-    if not found and not missing_ok and own.isEmpty():
-        raise KeyError(f"pattern list {list_name!r} does not exist")
+    if not found and own.isEmpty():
+        if not missing_ok:
+            raise KeyError(f"pattern list {list_name!r} does not exist")
+        warnings.warn(f"pattern list {list_name!r} does not exist; no pattern is removed", stacklevel=2)
     return [r.pattern for r in found]
 
 
