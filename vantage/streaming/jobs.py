@@ -49,9 +49,11 @@ def _has_output(spark: SparkSession, out_dir: str) -> bool:
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
-                   schema: str, compact: bool = True) -> DataFrame:
+                   schema: str, compact: bool = True, add: bool = False) -> DataFrame:
     """The row of the latest batch for every key in an update-mode output.
 
+    With ``add``, batches hold the counts of their own rows alone, which are summed.
+
     Reads the newest snapshot (if any) plus the batches written after it, so
     the work does not grow with the age of the stream.  With ``compact``, the
     combined result becomes a new snapshot ``<out_dir>_snapshots/data/upto=<n>``
@@ -69,8 +71,11 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], value
         parts.append(spark.read.parquet(f"{snaps}/data/upto={upto}").select(
             *keys, *values, F.lit(upto).cast("int").alias("batch")))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(
-        *keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    if add:
+        latest = rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    else:
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(
+            *keys, *[F.col(f"v.{v}").alias(v) for v in values])
     if not compact:
         return latest
     last = newer.agg(F.max("batch")).first()[0]
@@ -137,45 +142,32 @@ def stream_merge_partial_counts(spark: SparkSession, source_dir: str, schema: St
 
 
 def stream_hourly_label_counts(spark: SparkSession, source_dir: str, schema: StructType, work_dir: str,
-                               event_time: str = "captured_at", lateness: str = "49 hours",
-                               max_files: int | None = None, report=print) -> DataFrame:
-    """Per capture hour: rows, normal and anomalous counts, late records included.
-
-    The watermark keeps each hour's state for ``lateness`` past the newest
-    capture time seen, so records arriving up to 48 hours after their hour
-    still count; older state is dropped, which bounds the state store.  Rows
-    that came too late, or have no capture time, are counted and reported.
+                               event_time: str = "captured_at", max_files: int | None = None,
+                               report=print) -> DataFrame:
+    """Per capture hour: rows, normal and anomalous counts, however late records arrive.
+
+    Each batch writes the counts of its own records, one row per hour, and the hours
+    are summed when they are read.  So no state is kept that could expire, and a batch
+    that is repeated after a failure replaces its earlier output.  Records without a
+    capture time are counted and reported.
     """
+    write = _batch_writer(f"{work_dir}/hours")
+    label, at = binary_label("attack"), F.col(event_time)
+
+    def count_batch(rows: DataFrame, batch_id: int) -> None:
+        hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
+        write(rows.groupBy(hour.alias("hour")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(label == 0.0).alias("normal"),
+            F.count_if(label == 1.0).alias("anomalous")), batch_id)
+
     rows = _file_stream(spark, source_dir, schema, max_files=max_files)
-    label = binary_label("attack")
-    # Watermarks need a TIMESTAMP; capture times are wall-clock (NTZ) values.
-    # The state key keeps the exact NTZ hour beside the event-time window, so
-    # a session time zone with a fractional offset cannot merge or split hours.
-    hourly = (
-        rows.withColumn("_event", F.col(event_time).cast("timestamp"))
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 hour").alias("w"),
-                 F.make_timestamp_ntz(
-                     *[part(F.col(event_time)) for part in (F.year, F.month, F.day, F.hour)],
-                     F.lit(0), F.lit(0)).alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(label == 0.0).alias("normal"),
-            F.count_if(label == 1.0).alias("anomalous"),
-        )
-        .select(F.col("w.start").alias("window_start"), "hour", "rows", "normal", "anomalous")
-    )
-    writer = hourly.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work_dir}/hours"))
-    _run(writer, f"{work_dir}/checkpoint", "hourly_labels")
-    out = latest_per_key(spark, f"{work_dir}/hours", ["window_start", "hour"], ["rows", "normal", "anomalous"],
-                         "window_start timestamp, hour timestamp_ntz, rows long, normal long, anomalous long")
-    result = out.groupBy("hour").agg(
-        F.sum("rows").alias("rows"), F.sum("normal").alias("normal"), F.sum("anomalous").alias("anomalous")
-    )
+    _run(rows.writeStream.foreachBatch(count_batch), f"{work_dir}/checkpoint", "hourly_labels")
+    hours = latest_per_key(spark, f"{work_dir}/hours", ["hour"], ["rows", "normal", "anomalous"],
+                           "hour timestamp_ntz, rows long, normal long, anomalous long", add=True)
     if report is not None:
-        arrived = spark.read.schema(schema).parquet(source_dir).count()
-        report(f"rows not counted: {arrived - (result.agg(F.sum('rows')).first()[0] or 0)}")
-    return result
+        timeless = hours.where("hour IS NULL").first()
+        report(f"records without a capture time: {timeless.rows if timeless else 0}")
+    return hours.where("hour IS NOT NULL")
 
 
 def ingest_connection_files(spark: SparkSession, landing_dir: str, work_dir: str,
