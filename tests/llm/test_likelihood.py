@@ -64,11 +64,13 @@ def test_word_scores_equal_a_plain_context_tree(spark):
 
 
 @pytest.mark.parametrize("frequent", [100_000, 5])
-def test_texts_add_up_and_beat_word_frequencies(spark, monkeypatch, frequent):
+def test_texts_add_up_and_languages_are_told_apart(spark, monkeypatch, frequent):
     monkeypatch.setattr(likelihood, "FREQUENT", frequent)
     rnd = random.Random(6)
-    parts = ["ver", "lich", "ung", "an", "bel", "or", "ist", "em"]
-    texts = [" ".join("".join(rnd.choices(parts, k=rnd.randint(2, 5))) for _ in range(60)) for _ in range(80)]
+    # Two made-up languages, told apart by their accents; each text is in one of them.
+    languages = [["".join(rnd.choices("aeinrst", k=5)) + rnd.choice([accent, "o"]) for _ in range(40)]
+                 for accent in ("é", "ü")]
+    texts = [" ".join(rnd.choices(languages[i // 2 % 2], k=60)) for i in range(80)]
     rows = [*enumerate(texts), (90, None), (91, ""), (92, " \t\n"), (92, "Ver\x0bver  X"), (None, "ver")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, score string")
     got = likelihood.score_texts(docs, F.col("doc_id") % 4 != 1).toPandas()

@@ -184,54 +184,55 @@ def context_scores(words: DataFrame) -> DataFrame:
             yield pd.DataFrame({"key": keys, "c": np.bincount(own, np.repeat(batch["c"].to_numpy(float), sizes))})
 
     def group(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows["key"].to_numpy()
-        chance, nodes, totals = mixed(keys, rows["c"].to_numpy(), 2)
-        # One row more, with key -1, carries what the upper depths need: nodes, their counts and totals.
-        level = Level(keys, rows["c"].to_numpy(), 2)
-        upper = np.concatenate([[n, z, o, t] for n, z, o, t in zip(nodes, level.zeros, level.ones, totals)], axis=1)
-        return pd.DataFrame({"key": np.append(keys, -1), "chance": [*map(bytes, chance.T.astype("<f4")), None],
-                             "upper": [*[None] * len(keys), upper.tobytes()]})
+        keys, counts = rows["key"].to_numpy(), rows["c"].to_numpy()
+        _, nodes, totals = mixed(keys, counts, 2)
+        level = Level(keys, counts, 2)
+        node, own = np.unique((np.concatenate(nodes) >> 16) << 8 | np.concatenate(nodes) & 255, return_inverse=True)
+        upper = [np.bincount(own, np.concatenate(part)) for part in (level.zeros, level.ones, totals)]
+        return pd.DataFrame({"keys": [keys.tobytes()], "counts": [counts.tobytes()],
+                             "upper": [np.stack([node, *upper]).tobytes()]})
 
     counted = words.mapInPandas(count, "key long, c double").groupBy("key").agg(F.sum("c").alias("c"))
-    deep = persisted(counted.groupBy(
+    groups = persisted(counted.groupBy(
         F.pmod(F.hash(F.shiftright("key", 15 + 8 * (DEPTH - 3))), F.lit(GROUPS)).alias("group")).applyInPandas(
-        group, "key long, chance binary, upper binary"), "contexts")
-    # At most one row for each pair of bytes, with at most 255 nodes.
-    upper = [np.frombuffer(r.upper).reshape(4, -1) for r in deep.where("key < 0").select("upper").collect()]
+        group, "keys binary, counts binary, upper binary"), "contexts")
+    # What the upper depths need: at most 255 nodes for each byte from each group.
+    upper = [np.frombuffer(r.upper).reshape(4, -1) for r in groups.select("upper").collect()]
     if not upper:
-        return deep.selectExpr("key", "CAST(NULL AS DOUBLE) AS logp")
+        return groups.selectExpr("0L AS key", "0D AS logp")
     roots = upper_depths(np.concatenate(upper, axis=1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            keys = batch["key"].to_numpy(np.int64)
-            chance = np.frombuffer(b"".join(batch["chance"]), "<f4").reshape(-1, 8).astype(float)
-            logp = np.zeros(len(keys))
-            for bit in range(8):
-                one, p = keys >> 7 - bit & 1, chance[:, bit]
-                for depth in (1, 0):
-                    context = of_depth(keys, 1) if depth else 0
-                    share, guess = roots[depth][:, context << 8 | 1 << bit | (keys & 255) >> 8 - bit]
-                    p = share * np.where(one == 1, guess, 1 - guess) + (1 - share) * p
-                logp += np.log(p)
-            yield pd.DataFrame({"key": keys, "logp": logp})
-
-    return deep.where("key >= 0").select("key", "chance").mapInPandas(score, "key long, logp double")
+            for packed, weights in zip(batch["keys"], batch["counts"]):
+                keys, logp = np.frombuffer(packed, np.int64), 0.0
+                chance = mixed(keys, np.frombuffer(weights), 2)[0]
+                for bit in range(8):
+                    one, p = keys >> 7 - bit & 1, chance[bit]
+                    for depth in (1, 0):
+                        context = of_depth(keys, 1) if depth else 0
+                        share, guess = roots[depth][:, context << 8 | 1 << bit | (keys & 255) >> 8 - bit]
+                        p = share * np.where(one == 1, guess, 1 - guess) + (1 - share) * p
+                    logp = logp + np.log(p)
+                yield pd.DataFrame({"key": keys, "logp": logp})
+
+    return groups.select("keys", "counts").mapInPandas(score, "key long, logp double")
 
 
 def upper_depths(nodes: np.ndarray) -> dict[int, np.ndarray]:
-    """Weights and estimates of the depths 1 and 0, from the nodes of depth 2, by node number."""
+    """Weights and estimates of the depths 1 and 0, by node number.
+
+    ``nodes`` has for nodes of depth 1 what each group adds to their counts of zeros and
+    ones and to the log probability of the contexts below.
+    """
     out, (node, zeros, ones, below) = {}, nodes
     node = node.astype(np.int64)
     for depth, size in ((1, 1 << 16), (0, 1 << 8)):
-        node = (node >> 16) << 8 | node & 255
         zeros, ones, below = (np.bincount(node, v, size) for v in (zeros, ones, below))
         own = estimate(zeros, ones)
         share = 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
         out[depth] = np.stack([share, (ones + 0.5) / (zeros + ones + 1)])
-        below, node = np.logaddexp(own, below) - np.log(2), np.arange(size)
+        below, node = np.logaddexp(own, below) - np.log(2), np.arange(size) & 255
     return out
 
 
@@ -258,11 +259,9 @@ def word_scores(words: DataFrame) -> DataFrame:
 
 def with_totals(words: DataFrame) -> DataFrame:
     """``words`` with ``c`` added up over the letters that stand before the same word."""
-    plain = F.expr("substring(word, 3)")
-    totals = words.groupBy(plain.alias("plain")).agg(F.sum("c").alias("total"))
-    return words.withColumn("plain", plain).join(totals, "plain").select(
-        "word", F.col("total").alias("c"), "logp",
-        (F.row_number().over(Window.partitionBy("plain").orderBy("word")) == 1).alias("first"))
+    same = Window.partitionBy(F.expr("substring(word, 3)"))
+    return words.select("word", F.sum("c").over(same).alias("c"), "logp",
+                        (F.col("word") == F.min("word").over(same)).alias("first"))
 
 
 # --------------------------------------------------------------------- texts
