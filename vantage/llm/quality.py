@@ -103,9 +103,9 @@ def score_texts(docs: DataFrame, weights: np.ndarray, bias: float,
     """``docs`` without its text, plus ``score``: the chance of the label 1.
 
     Every whole text is scored; NULL and empty texts get the score of the bias
-    alone.
+    alone.  An existing column ``score`` is replaced.
     """
-    rest = [c for c in docs.columns if c != text_col]
+    rest = [c for c in docs.columns if c not in (text_col, "score")]
     slim = weights.astype(np.float32)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
