@@ -206,3 +206,28 @@ def keywords(counts: DataFrame, by: str, groups: int, k: int = 10) -> DataFrame:
     order = Window.partitionBy(by).orderBy(F.desc("weight"), "word")
     return weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         by, "rank", "word", "count", "weight")
+
+
+def file_summaries(df: DataFrame, by: str = "path", col: str = "line") -> DataFrame:
+    """Per file, its number of words and a sketch of the distinct ones, of at most 16 KB.
+
+    Files without words have a row too.  Sketches of several files can be merged into
+    that of all their words; estimates have a standard error of 0.8 %.
+    """
+    words = df.select(by, F.explode_outer(split_whitespace(lower_full(col))).alias("word"))
+    return words.groupBy(by).agg(F.count("word").alias("tokens"), F.hll_sketch_agg("word", F.lit(14)).alias("words"))
+
+
+def vocabulary_by_folder(summaries: DataFrame, by: str = "path") -> DataFrame:
+    """Files, words and estimated distinct words of every folder, from ``file_summaries`` alone.
+
+    A file counts in each folder above it, and in ``''``, which holds all files.
+    """
+    parts = F.split(by, "/")
+    above = F.array_distinct(F.transform(parts, lambda _, i: F.array_join(F.slice(parts, F.lit(1), i), "/")))
+    return (
+        summaries.select(F.explode(above).alias("folder"), "tokens", "words")
+        .groupBy("folder").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("tokens").alias("tokens"),
+            F.hll_sketch_estimate(F.hll_union_agg("words")).alias("distinct_estimate"))
+    )

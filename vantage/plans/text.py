@@ -15,7 +15,7 @@ from vantage.operators import text as ops
 from vantage.sources import counts as count_src
 from vantage.sources.patterns import all_pattern_lists, clean_pattern_rows, pattern_list
 from vantage.sources.sinks import sink_text_counts
-from vantage.sources.tables import new_work_dir, read_table
+from vantage.sources.tables import folder_names, new_work_dir, read_table
 
 DEFAULT_LIST = "punctuation"
 
@@ -176,6 +176,19 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_words(_lines(spark, data_dir))
 
 
+def distinct_words_by_folder(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Vocabulary size of every folder, from small stored summaries per file.
+
+    Summaries are kept in ``summary_dir``.  A later call with the same folder reads the
+    text of files without a summary only; the files are taken not to change.
+    """
+    store, lines = summary_dir or new_work_dir(spark, "file-summaries"), _lines(spark, data_dir)
+    if folder_names(spark, store):
+        lines = lines.join(spark.read.parquet(store).select("path"), "path", "left_anti")
+    ops.file_summaries(lines).write.mode("append").parquet(store)
+    return ops.vocabulary_by_folder(spark.read.parquet(store))
+
+
 def pattern_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and distinct words left by each pattern list, and with none."""
     lists = all_pattern_lists(read_table(spark, data_dir, "skip_patterns"))
