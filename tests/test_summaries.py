@@ -78,3 +78,12 @@ def test_folder_estimates_are_close(spark, sf01):
     got = {r.folder: r.distinct_estimate for r in text.distinct_words_by_folder(spark, sf01).collect()}
     assert got.keys() >= exact.keys()
     assert all(abs(got[f] - len(words)) <= max(1, 0.05 * len(words)) for f, words in exact.items())
+
+
+def test_pairs_of_lines_without_two_words(spark, tmp_dir):
+    rows = [("",), ("one",), (None,), ("New York",)]
+    for name, held in (("few", rows), ("none", [])):
+        spark.createDataFrame(held, "line string").write.parquet(f"{tmp_dir}/{name}/text_lines.parquet")
+    # A single pair is as frequent as its words explain.
+    assert text.word_pairs(spark, f"{tmp_dir}/few").count() == 0
+    assert text.word_pairs(spark, f"{tmp_dir}/none").count() == 0

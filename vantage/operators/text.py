@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.text import (
@@ -208,6 +208,39 @@ def keywords(counts: DataFrame, by: str, groups: int, k: int = 10) -> DataFrame:
         by, "rank", "word", "count", "weight")
 
 
+def word_pairs(df: DataFrame, col: str = "line") -> DataFrame:
+    """How often each word is followed by each other word of its line: ``first``, ``second``, ``count``."""
+    words = df.select(split_whitespace(lower_full(col)).alias("words"))
+    leading = F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = F.transform(leading, lambda word, i: F.struct(word.alias("first"), F.get("words", i + 1).alias("second")))
+    return words.select(F.explode(pairs).alias("pair")).groupBy("pair.first", "pair.second").agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def set_phrases(pairs: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` pairs that occur far more often than the frequencies of their words explain.
+
+    ``pairs`` is the result of ``word_pairs``; it is read three times, so it should be
+    stored.  ``score`` is the log-likelihood ratio of the pair's two-by-two table, rounded
+    to four decimals; ties go to the first pair.
+    """
+    n = float(pairs.agg(F.sum("count")).first()[0] or 0)
+    leads = pairs.groupBy("first").agg(F.sum("count").cast("double").alias("r"))
+    ends = pairs.groupBy("second").agg(F.sum("count").cast("double").alias("c"))
+    k, r, c = F.col("count").cast("double"), F.col("r"), F.col("c")
+
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    score = 2 * (part(k, r * c / n) + part(r - k, r * (n - c) / n) + part(c - k, (n - r) * c / n)
+                 + part(n - r - c + k, (n - r) * (n - c) / n))
+    order = [F.desc("score"), F.col("first"), F.col("second")]
+    best = pairs.join(leads, "first").join(ends, "second").where(k > r * c / n).select(
+        "first", "second", "count", F.round(score, 4).alias("score")).orderBy(*order).limit(top)
+    # The window runs over the rows that survived the limit.
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "first", "second", "count", "score")
+
+
 def file_summaries(df: DataFrame, by: str = "path", col: str = "line") -> DataFrame:
     """Per file, its number of words and a sketch of the distinct ones, of at most 16 KB.
 

@@ -15,7 +15,7 @@ from vantage.operators import text as ops
 from vantage.sources import counts as count_src
 from vantage.sources.patterns import all_pattern_lists, clean_pattern_rows, pattern_list
 from vantage.sources.sinks import sink_text_counts
-from vantage.sources.tables import folder_names, new_work_dir, read_table
+from vantage.sources.tables import folder_names, new_work_dir, persisted, read_table
 
 DEFAULT_LIST = "punctuation"
 
@@ -176,6 +176,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_words(_lines(spark, data_dir))
 
 
+def word_pairs(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
+    """Set phrases and boilerplate: words that follow each other far more often than by chance."""
+    return ops.set_phrases(persisted(ops.word_pairs(_lines(spark, data_dir)), "word-pairs"), top)
+
+
 def distinct_words_by_folder(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Vocabulary size of every folder, from small stored summaries per file.
 
@@ -297,6 +302,21 @@ SELECT path, row_number() OVER (PARTITION BY path ORDER BY weight DESC, word)::I
 FROM w QUALIFY rank <= 10
 """
 
+WORD_PAIRS_SQL = f"""
+WITH w AS (SELECT list_filter(regexp_split_to_array({_LOWER.format(x='line')}, '{_WS}+'), lambda x: x <> '') AS w
+           FROM text_lines),
+     i AS (SELECT w, unnest(range(1, len(w))) AS i FROM w),
+     p AS (SELECT w[i] AS first, w[i + 1] AS second, count(*) AS k FROM i GROUP BY 1, 2),
+     s AS (SELECT *, sum(k) OVER (PARTITION BY first)::DOUBLE AS r, sum(k) OVER (PARTITION BY second)::DOUBLE AS c,
+                  sum(k) OVER ()::DOUBLE AS n FROM p),
+     t AS (SELECT first, second, k AS count, round(2 * list_sum(list_transform(
+                    [[k, r * c / n], [r - k, r * (n - c) / n], [c - k, (n - r) * c / n],
+                     [n - r - c + k, (n - r) * (n - c) / n]],
+                    lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END)), 4) AS score
+           FROM s WHERE k > r * c / n)
+SELECT row_number() OVER (ORDER BY score DESC, first, second)::INTEGER AS rank, * FROM t QUALIFY rank <= 100
+"""
+
 TOP_100_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank, word, count
 FROM ({NORMALIZED_WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 100
