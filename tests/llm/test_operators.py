@@ -259,6 +259,21 @@ def test_exact_search_equals_brute_force_with_ties(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_group_of_trees_returns_only_the_best_of_all():
+    rng = np.random.default_rng(4)
+    for largest in (9, 1 << 20):  # exact in single precision, and beyond it
+        x = rng.integers(-largest, largest, (900, 5)).astype(float)
+        x[100:500] = x[7]
+        ids = rng.permutation(900)
+        trees = pd.DataFrame([exact_search.build(ids[i::3], x[i::3]) for i in range(3)])
+        got = exact_search.search_group(trees, ids[:120], x[:120], 10)
+        want = []
+        for own, q in zip(ids[:120], x[:120]):
+            score = x @ q
+            want += [(own, ids[i], score[i]) for i in np.lexsort((ids, -score)) if ids[i] != own][:10]
+        assert sorted(got.itertuples(index=False, name=None)) == sorted(want)
+
+
 def test_graph_search_recall(spark, monkeypatch):
     monkeypatch.setattr(graph_search, "SHARD_ROWS", 1500)
     x, table = vectors(spark, 3000, False)
