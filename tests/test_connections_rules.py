@@ -218,3 +218,13 @@ def test_select_and_cast_features(spark):
     assert out.a == 1.5 and out.b is None
     with pytest.raises(Exception):
         features.cast_numeric(df, ["b"], strict=True).collect()
+
+
+def test_numbers_in_one_vector_give_the_same_features(spark):
+    rows = [(1.0, 0.5, 1), (None, 0.5, 1), (2.0, float("nan"), 2), (0.0, 3.0, None), (4.0, 0.0, 2)]
+    df = spark.createDataFrame(rows, "a double, b double, code long")
+    made = features.assemble_numbers(df, ["a", "b"])
+    assert made.columns == ["code", "numbers"] and made.where("numbers IS NULL").count() == 2
+    one, each = (features.feature_pipeline(numeric, ["code"]).fit(table).transform(table).select("features").collect()
+                 for numeric, table in ((["numbers"], made), (["a", "b"], df)))
+    assert one == each and len(one) == 3
