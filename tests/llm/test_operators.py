@@ -227,6 +227,20 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert left[90] is None and left[91] == "" and left[92] == " \n "
 
 
+def test_only_repeated_chunks_are_stored(spark, monkeypatch):
+    stored = []
+
+    def store(df, label):
+        stored.append(lines_persisted(df, label))
+        return stored[-1]
+
+    lines_persisted = lines.persisted
+    monkeypatch.setattr(lines, "persisted", store)
+    rows = [(i, "\n".join(prose(100 * i + k, 20) for k in range(20)), "s", "r") for i in range(5)]
+    assert lines.remove_repeated_chunks(documents(spark, rows)).where("removed_chunks > 0").count() == 0
+    assert sum(df.count() for df in stored) == 0
+
+
 def test_repeated_passage_inside_paragraphs_and_over_short_lines(spark):
     passage = ". ".join(prose(i, 12).capitalize() for i in range(20, 26)) + "."
     short = "\n".join(prose(i, 14) for i in range(30, 34))
