@@ -20,9 +20,11 @@ from vantage.sources.tables import persisted, read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which some window is called toxic."""
-    scored = score_texts(docs.select(F.struct("*").alias("row"), "text"),
-                         trained_network(spark, data_dir), keep_text=False)
-    return scored.where(F.col("score") < TOXIC).select("row.*")
+    # Beside the row, so that the text travels once and a column named score is kept.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    scored = score_texts(docs.select(row, "text"), trained_network(spark, data_dir), keep_text=True)
+    return scored.where(F.col("score") < TOXIC).select(
+        *["text" if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,6 +84,21 @@ def test_corpus_drops_every_text_called_toxic(spark, monkeypatch):
     assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()} == {0, 1, 2}
 
 
+def test_each_text_is_sent_to_be_scored_once(spark, monkeypatch):
+    sent = []
+
+    def score(docs, net, keep_text):
+        sent.append(docs.schema)
+        return docs.withColumn("score", F.lit(0.1))
+
+    monkeypatch.setattr(corpus_pipeline, "trained_network", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "score_texts", score)
+    docs = documents(spark, [(1, "text", "s", "r")]).withColumn("score", F.lit("kept"))
+    left = corpus_pipeline.drop_toxic(spark, docs, "")
+    assert left.columns == docs.columns and left.collect() == docs.collect()
+    assert "text" in sent[0].names and "text" not in sent[0]["row"].dataType.names
+
+
 def test_main_text_keeps_the_article_only():
     html = ("<html><head><title>T &amp; U</title><script>var a='</p>';</script></head><body><header>Top</header>"
             "<nav><ul><li><a href=x>Home</a></li></ul></nav><div class='cookie-notice'>We use cookies.</div>"

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -329,19 +329,20 @@ def score_texts(docs: DataFrame, net: GatedReader, text_col: str = "text",
     """
     rest = [c for c in docs.columns if c != "score" and (keep_text or c != text_col)]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # The other columns pass through as Arrow data, and only a few texts at a time become
+    # Python strings, so a task's memory does not depend on the size of the rows.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = GateTable(net)
         for batch in batches:
-            out, scores = batch[rest].copy(), []
-            texts = batch[text_col].tolist()
-            for k in range(0, len(texts), 256):
-                part = [words_of(t) for t in texts[k:k + 256]]
-                scores += [float(sigmoid(w.max())) for w in window_scores(net, part, table)]
-            out["score"] = np.array(scores, float)
-            yield out
+            for k in range(0, batch.num_rows, 256):
+                part = batch.slice(k, 256)
+                texts = [words_of(t) for t in part.column(text_col).to_pylist()]
+                scores = [float(sigmoid(w.max())) for w in window_scores(net, texts, table)]
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c) for c in rest], pa.array(scores, pa.float64())], [*rest, "score"])
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest)
-    return docs.mapInPandas(run, f"{schema}, score double")
+    return docs.mapInArrow(run, f"{schema}, score double")
 
 
 def trained_network(spark: SparkSession, data_dir: str, max_rows: int = 8000) -> GatedReader:
