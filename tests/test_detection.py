@@ -27,6 +27,14 @@ def altered(spark, small, tmp_dir):
     return tmp_dir
 
 
+@pytest.mark.parametrize("parts", [2, 6])
+def test_records_are_told_apart_in_parts_that_keep_their_size(spark, parts):
+    rows = spark.range(3000).select((F.col("id") % 1000).alias("conn_id"), F.lit(1.0).alias("label"))
+    once = detection.one_per_record(rows.repartition(parts))
+    assert once.count() == once.select("conn_id").distinct().count() == 1000
+    assert once.rdd.getNumPartitions() == 4 * parts
+
+
 def test_tuning_never_sees_the_test_side(spark, small, altered):
     few = {"depths": (2, 4), "penalties": (0.1, 0.0)}
     one = detection.tune_models(spark, small, **few).collect()
