@@ -256,6 +256,17 @@ def test_only_repeated_chunks_are_stored(spark, monkeypatch):
     assert sum(df.count() for df in stored) == 0
 
 
+def test_lines_give_the_text_back_and_short_ones_are_looked_at_once(spark):
+    texts = ["One, two.\n\nThree", "ends.", ".", "", "a\r\nb\r", "add dogs " * 30 + "end", "字" * 300 + "、字"]
+    found = documents(spark, [(i, t, "s", "r") for i, t in enumerate(texts)]).select(
+        "doc_id", "text", lines.lines_of(F.col("text")).alias("lines"))
+    by_id = {r.doc_id: r.lines for r in found.collect()}
+    assert ["".join(by_id[i]) for i in range(len(texts))] == texts
+    assert by_id[0] == ["One,", " two.\n\n", "Three"] and by_id[1] == ["ends.", ""] and by_id[3] == [""]
+    assert len(by_id[5]) > 10 and len(by_id[6]) == 2
+    assert "flatten(transform(flatten(" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_repeated_passage_inside_paragraphs_and_over_short_lines(spark):
     passage = ". ".join(prose(i, 12).capitalize() for i in range(20, 26)) + "."
     short = "\n".join(prose(i, 14) for i in range(30, 34))

@@ -32,8 +32,9 @@ REACH = NEAR + ROLL
 _NUMBER = (1 << 24) - 1
 
 # Lines end with a clause.  Those that are long even so are wrapped between two words, by the
-# letters that meet there; and if need be, at marks and letters of other scripts.
-_CLAUSE = r"(?<=[\n,.;:!?])(?![\n,.;:!?])"
+# letters that meet there; and if need be, at marks and letters of other scripts.  A text that
+# ends with a clause has an empty last line.
+_CLAUSE = r"[^\n,.;:!?]*+[\n,.;:!?]++|[^\n,.;:!?]++|(?<=[\n,.;:!?])\z|^\z"
 _WRAPS = [
     (80, r"(?<=[adegjmpstvyADEGJMPSTVY] )(?=[adegjmpstvyADEGJMPSTVY])"),
     (200, r"(?<=[،؛؟।、。，！？；])|(?<=[а-иА-Иα-ιא-טا-سक-ड] )(?=[а-иА-Иα-ιא-טا-سक-ड])"
@@ -52,11 +53,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def lines_of(text: Column) -> Column:
     """The text as an array of short lines, which give it back when joined."""
-    lines = F.split(text, _CLAUSE, -1)
-    for most, wrap in _WRAPS:
-        lines = F.flatten(F.transform(lines, lambda line: F.when(
-            F.length(line) > most, F.split(line, wrap, -1)).otherwise(F.array(line))))
-    return lines
+    def wrapped(lines: Column, wraps: list[tuple[int, str]]) -> Column:
+        """Only what one pattern has wrapped can be long enough for the next."""
+        (most, wrap), *further = wraps
+
+        def parts(line: Column) -> Column:
+            split = F.split(line, wrap, -1)
+            return wrapped(split, further) if further else split
+
+        return F.flatten(F.transform(lines, lambda line: F.when(
+            F.length(line) > most, parts(line)).otherwise(F.array(line))))
+
+    return wrapped(F.regexp_extract_all(text, F.lit(_CLAUSE), F.lit(0)), _WRAPS)
 
 
 def chunk_starts(lines: Column) -> Column:
