@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -189,6 +190,20 @@ def test_similar_groups_equal_brute_force(spark):
         assert got[a].class_id in near | {a} or len(near) > 0
 
 
+def test_few_texts_and_words_are_held_at_a_time(monkeypatch):
+    monkeypatch.setattr(similar, "HELD_WORDS", 500)
+    held, hashed = [], similar.shingles
+    monkeypatch.setattr(similar, "shingles", lambda t, hashes: held.append(hashes) or hashed(t, hashes))
+    texts = [None, "", *[" ".join(f"w{i}x{k}" for k in range(7)) for i in range(1000)]]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1002)), "text": texts})
+    parts = []
+    for part, sets in similar.shingled(iter([batch])):
+        parts.append((part.num_rows, [len(s) for s in sets]))
+        assert len(held[-1]) <= 500 + 7 * 256
+    assert max(n for n, _ in parts) <= 256
+    assert [n for _, sizes in parts for n in sizes] == [0, 0] + [3] * 1000
+
+
 def test_blocks_compared_in_pairs_connect_what_the_whole_group_does():
     rng = np.random.default_rng(2)
     for chance in (0.02, 0.08, 1.0):

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ SMALL = 32
 BRANCHES = 2
 BLOCK = 48
 HELD_ROWS = 200_000
+# A task turns so many texts at a time into strings, and remembers the hashes of so many words.
+HELD_TEXTS = 256
+HELD_WORDS = 100_000
 _RNG = np.random.default_rng(17)
 _FACTORS = _RNG.integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -57,6 +61,17 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(rolled)
 
 
+def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The rows in small parts, each with the five-grams of its ``text`` column."""
+    hashes = WordHashes()
+    for batch in batches:
+        for k in range(0, batch.num_rows, HELD_TEXTS):
+            if len(hashes) > HELD_WORDS:
+                hashes.clear()
+            part = batch.slice(k, HELD_TEXTS)
+            yield part, [shingles(t, hashes) for t in part.column("text").to_pylist()]
+
+
 def sketch(items: np.ndarray) -> np.ndarray:
     """For each of ``TOKENS`` orders of all five-grams, the set's first, as 32 bits."""
     low = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
@@ -69,19 +84,16 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id``, ``set_id`` (digest of the whole set, NULL if empty) and ``tokens``."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            if len(hashes) > 500_000:
-                hashes.clear()
-            sets = [shingles(t, hashes) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].array,
-                "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "tokens": [sketch(s) if len(s) else None for s in sets]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in shingled(batches):
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array([sketch(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
+            ], ["doc_id", "set_id", "tokens"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"doc_id {kind}, set_id binary, tokens array<int>")
+    return rows.mapInArrow(run, f"doc_id {kind}, set_id binary, tokens array<int>")
 
 
 def runs_for(recall: float, similarity: float) -> int:
@@ -282,16 +294,17 @@ def similar_groups(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9
         groups, "set_id").where(F.col("doc_id") == F.col("least_id")).dropDuplicates(["set_id"])
     full = texts.join(members, "doc_id")
 
-    def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingles(t, hashes) for t in batch["text"]]
-            right = [xxhash.xxh3_128_digest(s.tobytes()) == i for s, i in zip(sets, batch["set_id"])]
-            out = batch[["root", "group_size", "set_id", "weight"]].copy()
-            out["items"] = [s.tobytes() for s in sets]
-            yield out[np.array(right, bool)]
+    kept = ["root", "group_size", "set_id", "weight"]
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in shingled(batches):
+            items = [s.tobytes() for s in sets]
+            right = [xxhash.xxh3_128_digest(i) == own for i, own in zip(items, part.column("set_id").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*[part.column(c) for c in kept], pa.array(items, pa.binary())], [*kept, "items"]
+            ).filter(pa.array(right, pa.bool_()))
 
-    full = full.mapInPandas(
+    full = full.select("text", *kept).mapInArrow(
         with_sets, "root binary, group_size long, set_id binary, weight long, items binary"
     ).dropDuplicates(["set_id"])
 
