@@ -196,14 +196,17 @@ def ingest_connection_files(spark: SparkSession, landing_dir: str, work_dir: str
     rows = csv.select(*CONNECTION_COLUMNS, source_name(path).alias("source_file"), path.alias("_file"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.drop("_file").write.mode("overwrite").parquet(f"{work_dir}/table/batch={batch_id}")
-        df.select(F.col("_file").alias("file")).distinct().write.mode("overwrite").parquet(
+        # The list of files comes from the written batch, so the CSV is parsed once.
+        batch = f"{work_dir}/table/batch={batch_id}"
+        df.write.mode("overwrite").parquet(batch)
+        written = df.sparkSession.read.schema("_file string").parquet(batch)
+        written.select(F.col("_file").alias("file")).distinct().write.mode("overwrite").parquet(
             f"{work_dir}/files/batch={batch_id}"
         )
 
     _run(rows.writeStream.foreachBatch(write), f"{work_dir}/checkpoint", "ingest_connections")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in connection_schema().fields)
-    return union_of_batches(spark, f"{work_dir}/table", schema + ", source_file string")
+    return union_of_batches(spark, f"{work_dir}/table", schema + ", source_file string").drop("_file")
 
 
 def _regex_literal(text: str) -> str:
