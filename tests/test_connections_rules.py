@@ -9,7 +9,7 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import functions as F
 
 from vantage.functions.labels import binary_label
-from vantage.functions.splits import in_train
+from vantage.functions.splits import in_train, split_uniform
 from vantage.operators import explain, features, metrics, models, splits
 from vantage.plans import connections as conn
 from vantage.schemas import connection_schema
@@ -228,3 +228,23 @@ def test_numbers_in_one_vector_give_the_same_features(spark):
     one, each = (features.feature_pipeline(numeric, ["code"]).fit(table).transform(table).select("features").collect()
                  for numeric, table in ((["numbers"], made), (["a", "b"], df)))
     assert one == each and len(one) == 3
+
+
+def test_shared_features_score_like_features_fitted_on_the_training_rows(spark):
+    rows = [(i, float(i % 7), None if i % 11 == 0 else i % 3, "b" if i % 5 else "a", float(i % 3 == 1)) for i in range(60)]
+    rows += [(60, 1.0, 9, "a", 1.0), (61, 2.0, 1, "new", 0.0), (62, float("nan"), 1, "a", 1.0)]
+    df = spark.createDataFrame(rows, "conn_id long, x double, code long, kind string, label double")
+    train, estimator = F.col("conn_id") < 60, models.logistic(regParam=0.01)
+    plain = features.feature_pipeline(["x"], ["code", "kind"], estimator).fit(df.where(train)).transform(df)
+    shared = features.SharedFeatures(df, ["x"], ["code", "kind"])
+    made = shared.assemble(df).persist()
+    model = shared.fit(made.where(train), estimator)
+    assert model.unseen == {"code": ["9"], "kind": ["new"]}
+    got, want = ({r.conn_id: r.probability[1] for r in d.collect()} for d in (model.transform(made), plain))
+    assert len(got) == 62 and got == pytest.approx(want, abs=1e-6)
+
+
+def test_training_side_is_the_fraction_of_the_keyed_number(spark):
+    df = spark.range(2000).withColumnRenamed("id", "conn_id")
+    for fraction in (0.0, 0.25, 0.7, 1.0):
+        assert df.where(in_train(5, "conn_id", fraction) != (split_uniform(5, "conn_id") < fraction)).count() == 0
