@@ -114,3 +114,11 @@ def test_count_goes_on_without_its_patterns_and_warns(spark, small):
         warnings.simplefilter("error", UserWarning)
         kept = text.word_count_missing_patterns(spark, small, text.DEFAULT_LIST)
     assert sorted(kept.collect()) == sorted(text.word_count_filtered(spark, small, report=None).collect())
+
+
+def test_models_learn_from_smaller_parts_than_the_table_is_stored_in(spark, sf01, monkeypatch):
+    parts, fit = [], detection._fit_both
+    monkeypatch.setattr(detection, "_fit_both", lambda rows: parts.append(rows.rdd.getNumPartitions()) or fit(rows))
+    detection.drift_after_training(spark, sf01)
+    stored = spark.read.parquet(f"{sf01}/connections.parquet").rdd.getNumPartitions()
+    assert parts == [4 * stored]
